@@ -49,3 +49,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder and cut its lineage."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_by_value(module) -> None:
+    """Pickle ``module``'s functions by value when they are sent to Python
+    workers, so task code needs no installed copy of this package."""
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass
