@@ -166,3 +166,24 @@ FROM sentences GROUP BY ticker, year
 
 
 KEYWORD_TEXT = ", ".join(tx.RISK_LEXICON)
+
+# Reference SQL (DuckDB) for section_acceptance over the landed tables.
+SECTION_ACCEPTANCE_SQL = r"""
+WITH r AS (
+  SELECT *, (status_code = 200 AND body IS NOT NULL
+             AND length(regexp_replace(body, '[\s\x0b\x1c-\x1f\x85\p{Z}]', '', 'g')) > 0) AS acc
+  FROM section_responses WHERE item = '1A'),
+la AS (
+  SELECT document_url, item, body AS text,
+         row_number() OVER (PARTITION BY document_url, item ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM r WHERE acc),
+lo AS (
+  SELECT document_url, item, status_code,
+         row_number() OVER (PARTITION BY document_url, item ORDER BY fetched_at DESC, response_id DESC) AS rn,
+         count(*) OVER (PARTITION BY document_url, item) AS n
+  FROM r)
+SELECT lo.document_url, lo.item, la.text IS NOT NULL AS accepted, la.text,
+       lo.n::BIGINT AS attempts, lo.status_code AS last_status
+FROM lo LEFT JOIN la ON la.document_url = lo.document_url AND la.item = lo.item AND la.rn = 1
+WHERE lo.rn = 1
+"""

@@ -112,3 +112,15 @@ def sentiment_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = ft.volume_and_tone(scored).select("ticker", "year", "sentiment_score_mean", "sentiment_score_std")
     prev = nv.previous_filing(raw.select("ticker", "year"))
     return ft.sentiment_shift(raw, prev, ft.sentiment_histograms(scored))
+
+
+# Reference SQL (DuckDB) for vector_cache_compaction.
+VECTOR_CACHE_COMPACTION_SQL = """
+WITH u AS (
+  SELECT * FROM vector_cache
+  WHERE vector IS NOT NULL
+    AND NOT coalesce(list_bool_or(list_transform(vector, lambda x: isnan(x) OR x IS NULL)), false)),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY text_sha256, model ORDER BY created_at DESC, vector DESC) AS rn FROM u)
+SELECT text_sha256, model, vector, len(vector)::INTEGER AS dims, created_at FROM r WHERE rn = 1
+"""
