@@ -12,6 +12,7 @@ from riskloom.operators import market as mk
 from riskloom.operators import modeling as md
 from riskloom.operators import portfolio as pf
 from riskloom.plans import embeddings, market
+from riskloom.session import cut_lineage
 from riskloom.sources.landed import Landed
 
 FIRST_FILING_YEAR = 1993
@@ -51,15 +52,20 @@ def residual_alpha(spark: SparkSession, data_dir: str, model: str = "ff3") -> Da
 
 
 def model_dataset_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modelling rows plus the target window end date used for purging."""
+    """The modelling rows plus the target window end date used for purging.
+
+    One row per filing, checkpointed: folds, fits and correlations read it
+    many times, and its lineage (catalog, text features, price windows) is
+    long.
+    """
     t = Landed(spark, data_dir)
     clean = market.clean_prices(spark, data_dir)
     bench = market.benchmark_series(spark, data_dir)
-    return md.model_dataset(
+    return cut_lineage(md.model_dataset(
         embeddings.filing_text_features_raw(spark, data_dir), align_filings(spark, data_dir), t.companies,
         mk.trailing_volatility(clean), mk.rolling_beta(clean, bench), mk.price_momentum(clean),
         mk.forward_targets(clean), keep_window_end=True,
-    )
+    ))
 
 
 def model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +79,8 @@ def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dataset_and_folds(spark, data_dir):
-    d = model_dataset_full(spark, data_dir).cache()
-    return d, md.walk_forward_folds(d).cache()
+    d = model_dataset_full(spark, data_dir)
+    return d, cut_lineage(md.walk_forward_folds(d))
 
 
 def fit_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +102,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def novelty_volatility_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, Spearman correlation of filing novelty and forward volatility."""
-    return md.novelty_volatility_link(model_dataset(spark, data_dir))
+    return md.novelty_volatility_link(model_dataset_full(spark, data_dir))
 
 
 def _signals(spark, data_dir):
