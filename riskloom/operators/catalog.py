@@ -92,23 +92,41 @@ def filing_search_hits(responses: DataFrame, form: str = ANNUAL_FORM, k: int = 1
     equal it.  Repeated deliveries of a hit count once.  Newest means latest
     filedAt instant, ties by accession number ascending.
     """
+    return top_hits(search_hit_candidates(responses, form), k)
+
+
+HIT_KEYS = ("ticker", "requested_year", "accession_no")
+HIT_VALUES = ("cik", "form_type", "filing_date", "filing_year", "filed_instant", "filing_detail_url")
+
+
+def search_hit_candidates(responses: DataFrame, form: str = ANNUAL_FORM) -> DataFrame:
+    """Every matching hit of the valid responses, one row per
+    (ticker, requested_year, accession_no), with the fetched_at and
+    response_id of the delivery it was taken from."""
     f = search_filings(responses).where(
         F.col("accession_no").isNotNull() & (F.col("accession_no") != "")
         & F.col("filing_date").isNotNull()
         & (F.col("form_type") == form)
         & (F.col("requested_year").isNull() | (F.col("filing_year") == F.col("requested_year")))
     )
-    keys = ["ticker", "requested_year", "accession_no"]
-    one = f.groupBy(*keys).agg(
-        F.max_by(
-            F.struct("cik", "form_type", "filing_date", "filing_year", "filed_instant", "filing_detail_url"),
-            F.struct("fetched_at", "response_id"),
-        ).alias("w")
-    ).select(*keys, "w.*")
+    return latest_candidates(f)
+
+
+def latest_candidates(f: DataFrame) -> DataFrame:
+    """One row per hit key: the values of its latest delivery (latest
+    fetched_at, ties by greatest response_id).  The reduction is associative,
+    so stored candidates can be merged with new deliveries."""
+    w = F.max_by(F.struct(*HIT_VALUES, "fetched_at", "response_id"), F.struct("fetched_at", "response_id"))
+    return f.groupBy(*HIT_KEYS).agg(w.alias("w")).select(*HIT_KEYS, "w.*")
+
+
+def top_hits(candidates: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` newest candidates per (ticker, requested_year): latest filedAt
+    instant, ties by accession number ascending."""
     w = Window.partitionBy("ticker", "requested_year").orderBy(
         F.col("filed_instant").desc_nulls_last(), F.col("accession_no")
     )
-    top = one.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
+    top = candidates.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
     return top.select(
         "ticker", "requested_year", "accession_no", "cik", "form_type", "filing_date",
         "filing_year", "filing_detail_url", (F.col("_rank") - 1).cast("int").alias("position"),

@@ -67,6 +67,14 @@ def merge_price_deliveries(raw: DataFrame, tickers=None, start=None, end=None) -
         p = p.where(F.col("ticker").isin([t.strip().upper() for t in tickers]))
     cols = _vendor_columns(p, PRICE_COLUMNS)
     p = p.select("ticker", F.col("date").alias("Date"), "fetched_at", *cols)
+    return latest_bars(p)
+
+
+def latest_bars(p: DataFrame) -> DataFrame:
+    """Reduce renamed bars (ticker, Date, fetched_at, price columns) to the
+    current one per (ticker, Date).  The order is total over all columns, so
+    the reduction is associative: merging stored bars with new deliveries
+    gives the same result as merging all deliveries at once."""
     adj = F.col("Adj_Close")
     order = F.struct(
         F.col("fetched_at"), adj.isNotNull().cast("int"), F.coalesce(adj, F.lit(0.0)),

@@ -243,24 +243,29 @@ def _impute(df: DataFrame, train: DataFrame, cols):
 
 
 def fit_fold_models(dataset: DataFrame, folds: DataFrame, features=TEXT_COLUMNS + MARKET_COLUMNS,
-                    target: str = TARGET, max_iter: int = 20, seed: int = 42):
+                    target: str = TARGET, max_iter: int = 20, seed: int = 42, parallelism: int = 4):
     """Per fold: a boosted-tree model on the fold's training rows and a
-    history-only baseline.  Yields (fold, imputed_test, model, baseline).
+    history-only baseline.  Returns [(fold, imputed_test, model, baseline)].
 
-    Folds are few (one per test year); each fit is itself a distributed job.
+    Folds are few (one per test year) and each fit is itself a distributed
+    job; up to ``parallelism`` folds are fitted at once from driver threads,
+    as MLlib's cross-validator does, so small fits do not leave the cluster idle.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
     features = list(features)
     d = dataset.join(folds, ["ticker", "year"])
     fold_ids = [r["fold"] for r in folds.select("fold").distinct().orderBy("fold").collect()]
-    for f in fold_ids:
+
+    def fit_one(f):
         part = d.where(F.col("fold") == f)
         tr = part.where((F.col("role") == "train") & F.col(target).isNotNull())
         te = part.where(F.col("role") == "test")
         if tr.isEmpty() or te.isEmpty():
-            continue
+            return None
         tr_i = _impute(tr, tr, features)
         te_i = _impute(te, tr, features)
         va = VectorAssembler(inputCols=features, outputCol="features")
@@ -269,7 +274,11 @@ def fit_fold_models(dataset: DataFrame, folds: DataFrame, features=TEXT_COLUMNS
         model = gbt.fit(va.transform(tr_i))
         base = GBTRegressor(labelCol=target, featuresCol="features", maxIter=max_iter, maxDepth=3, seed=seed).fit(
             vb.transform(tr_i))
-        yield f, te_i, (va, model), (vb, base)
+        return f, te_i, (va, model), (vb, base)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        fitted = list(pool.map(fit_one, fold_ids))
+    return [x for x in fitted if x is not None]
 
 
 PRED_SCHEMA = "fold int, ticker string, year smallint, actual double, prediction double, baseline_prediction double"
