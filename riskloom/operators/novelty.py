@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.session import ship_by_value
+from riskloom.session import cut_lineage, ship_by_value
 
 ship_by_value(sys.modules[__name__])
 
@@ -189,7 +189,8 @@ def similar_disclosures(with_vectors: DataFrame, k: int = 5, block_rows: int = 2
     v = with_vectors.where(F.col("vector").isNotNull()).select("sentence_uid", "year", "vector")
     n = v.count()
     blocks = max(1, min(max_blocks, math.ceil(n / block_rows)))
-    h = F.pmod(F.xxhash64("sentence_uid"), F.lit(blocks))
+    # Block keys are ints on both sides of the cogroup, so equal keys meet.
+    h = F.pmod(F.xxhash64("sentence_uid"), F.lit(blocks)).cast("int")
     ids = F.sequence(F.lit(0), F.lit(blocks - 1))
     q = v.select(*_fresh("sentence_uid", "year", "vector"), h.alias("qb"), F.explode(ids).alias("cb"))
     c = v.select(*_fresh("sentence_uid", "year", "vector"), h.alias("cb"), F.explode(ids).alias("qb"))
@@ -200,3 +201,99 @@ def similar_disclosures(with_vectors: DataFrame, k: int = 5, block_rows: int = 2
     w = Window.partitionBy("sentence_uid").orderBy(F.col("cosine").desc(), F.col("match_uid"))
     ranked = part.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("sentence_uid", F.col("rank").cast("int"), "match_uid", "cosine")
+
+
+PROBE_SCHEMA = T.StructType([
+    T.StructField("sentence_uid", T.StringType()),
+    T.StructField("year", T.ShortType()),
+    T.StructField("vector", T.ArrayType(T.FloatType())),
+    T.StructField("list", T.IntegerType()),
+    T.StructField("probes", T.ArrayType(T.IntegerType())),
+])
+
+
+def _probe_factory(centres: np.ndarray, dims: int, nprobe: int):
+    """Per Arrow batch: the nearest list of each vector and the ``nprobe``
+    nearest lists it searches.  Vectors of another length form a list of
+    their own (``-length``), searched exhaustively."""
+    def probe(batches):
+        for pdf in batches:
+            lens = pdf["vector"].map(len).to_numpy()
+            lists = -lens.astype(np.int64)
+            probes = [[int(x)] for x in lists]
+            main = np.flatnonzero(lens == dims)
+            if len(main):
+                sims = _unit_rows(_stack(pdf["vector"].iloc[main])) @ centres.T
+                order = np.argsort(-sims, axis=1, kind="stable")[:, :nprobe]
+                lists[main] = order[:, 0]
+                for row, o in zip(main, order):
+                    probes[row] = [int(x) for x in o]
+            yield pd.DataFrame({
+                "sentence_uid": pdf["sentence_uid"], "year": pdf["year"], "vector": pdf["vector"],
+                "list": lists.astype(np.int32), "probes": probes,
+            })
+    return probe
+
+
+def similar_disclosures_approx(with_vectors: DataFrame, k: int = 5, nlist: int | None = None,
+                               nprobe: int | None = None, block_rows: int = 20_000,
+                               max_lists: int = 4096, seed: int = 42) -> DataFrame:
+    """Approximate :func:`similar_disclosures` for large query sets.
+
+    An inverted-file index: k-means over unit vectors gives ``nlist`` lists
+    (default sqrt(n)); each candidate is filed under its nearest list and each
+    query searches its ``nprobe`` nearest lists (default a tenth of them).
+    Within a list the exact kernel scores every (query, candidate) pair, so
+    every returned cosine is exact and only matches filed in unsearched lists
+    can be missed.  Lists are split into candidate and query sub-blocks of at
+    most ``block_rows`` rows, so a list holding a third of all sentences is
+    spread over many tasks.  Output as :func:`similar_disclosures`.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import Normalizer
+    from pyspark.ml.functions import array_to_vector
+
+    v = with_vectors.where(F.col("vector").isNotNull()).select("sentence_uid", "year", "vector")
+    top = v.groupBy(F.size("vector").alias("d")).count().orderBy(F.desc("count"), F.desc("d")).first()
+    if top is None:
+        return v.limit(0).select("sentence_uid", F.lit(1).alias("rank"), F.col("sentence_uid").alias("match_uid"),
+                                 F.lit(0.0).alias("cosine"))
+    dims, n = int(top["d"]), int(top["count"])
+    nlist = max(1, min(nlist or int(round(math.sqrt(n))), max_lists, n))
+    nprobe = max(1, min(nprobe or math.ceil(nlist / 10), nlist))
+    feats = Normalizer(inputCol="_v", outputCol="features").transform(
+        v.where(F.size("vector") == dims).select(array_to_vector("vector").alias("_v"))
+    ).persist()
+    try:
+        km = KMeans(k=nlist, seed=seed, maxIter=20).fit(feats)
+    finally:
+        feats.unpersist()
+    centres = _unit_rows(np.array([np.asarray(c, dtype=np.float64) for c in km.clusterCenters()]))
+    # Probing runs Python once per row; checkpoint so both sides reuse it.
+    a = cut_lineage(v.mapInPandas(_probe_factory(centres, dims, min(nprobe, len(centres))),
+                                  PROBE_SCHEMA))
+    csize = a.groupBy("list").agg(F.count(F.lit(1)).alias("_nc"))
+    qsize = a.select(F.explode("probes").alias("list")).groupBy("list").agg(F.count(F.lit(1)).alias("_nq"))
+    # One row per list: bounded by nlist plus the odd vector lengths.
+    sizes = F.broadcast(csize.join(qsize, "list", "full").select(
+        "list",
+        F.greatest(F.lit(1), F.ceil(F.coalesce("_nc", F.lit(0)) / block_rows)).cast("int").alias("_cs"),
+        F.greatest(F.lit(1), F.ceil(F.coalesce("_nq", F.lit(0)) / block_rows)).cast("int").alias("_qs"),
+    ))
+    cand = a.join(sizes, "list").select(
+        *_fresh("sentence_uid", "year", "vector"), "list",
+        F.pmod(F.xxhash64("sentence_uid"), F.col("_cs")).cast("int").alias("sub"),
+        F.explode(F.sequence(F.lit(0), F.col("_qs") - 1)).alias("qb"),
+    )
+    qry = a.select("sentence_uid", "year", "vector", F.explode("probes").alias("list")).join(sizes, "list").select(
+        *_fresh("sentence_uid", "year", "vector"), "list",
+        F.pmod(F.xxhash64("sentence_uid", F.lit(seed)), F.col("_qs")).cast("int").alias("qb"),
+        F.explode(F.sequence(F.lit(0), F.col("_cs") - 1)).alias("sub"),
+    )
+    part = (
+        qry.groupBy("list", "sub", "qb").cogroup(cand.groupBy("list", "sub", "qb"))
+        .applyInPandas(_topk_kernel_factory(k), MATCH_SCHEMA)
+    )
+    w = Window.partitionBy("sentence_uid").orderBy(F.col("cosine").desc(), F.col("match_uid"))
+    ranked = part.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("sentence_uid", F.col("rank").cast("int"), "match_uid", "cosine")

@@ -72,6 +72,11 @@ def similar_disclosures(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     return nv.similar_disclosures(sentences_with_vectors(spark, data_dir), k)
 
 
+def similar_disclosures_approx(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Approximate five most similar earlier sentences, through an inverted-file index."""
+    return nv.similar_disclosures_approx(sentences_with_vectors(spark, data_dir), k)
+
+
 def _features(spark: SparkSession, data_dir: str, fill: bool) -> DataFrame:
     t = Landed(spark, data_dir)
     sents = disclosures.risk_sentences(spark, data_dir)
