@@ -139,6 +139,24 @@ MATCH_SCHEMA = T.StructType([
 ])
 
 
+_QUERY_CHUNK = 1024
+
+
+def _topk_rows(sims: np.ndarray, k: int):
+    """Row-wise top ``k`` column indices of ``sims`` by value descending, ties
+    by smaller column index (columns are in uid order).  Uses a partition
+    for the k-th value, then sorts only the entries at or above it."""
+    kk = min(k, sims.shape[1])
+    kth = np.partition(sims, sims.shape[1] - kk, axis=1)[:, sims.shape[1] - kk]
+    rows, cols = np.nonzero(sims >= kth[:, None])
+    vals = sims[rows, cols]
+    order = np.lexsort((cols, -vals, rows))
+    rows, cols, vals = rows[order], cols[order], vals[order]
+    first = np.searchsorted(rows, rows, side="left")
+    keep = (np.arange(len(rows)) - first < kk) & np.isfinite(vals)
+    return rows[keep], cols[keep], vals[keep]
+
+
 def _topk_kernel_factory(k: int):
     def kernel(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame(columns=["sentence_uid", "match_uid", "cosine"])
@@ -150,27 +168,21 @@ def _topk_kernel_factory(k: int):
         for d in sorted(set(qlen.unique()) & set(clen.unique())):
             qq = q[qlen == d]
             cc = c[clen == d].sort_values("sentence_uid", kind="stable")
-            Q = _unit_rows(_stack(qq["vector"]))
             C = _unit_rows(_stack(cc["vector"]))
-            qy = qq["year"].to_numpy()
             cy = cc["year"].to_numpy()
             cu = cc["sentence_uid"].to_numpy()
-            quid = qq["sentence_uid"].to_numpy()
-            sims = Q @ C.T
-            sims[cy[None, :] >= qy[:, None]] = -np.inf
-            kk = min(k, sims.shape[1])
-            # candidates are sorted by uid, so a stable sort on -cosine breaks ties by uid
-            order = np.argsort(-sims, axis=1, kind="stable")[:, :kk]
-            top = np.take_along_axis(sims, order, axis=1)
-            rows_q = np.repeat(np.arange(len(qq)), kk)
-            flat_o = order.ravel()
-            flat_s = top.ravel()
-            keep = np.isfinite(flat_s)
-            outs.append(pd.DataFrame({
-                "sentence_uid": quid[rows_q[keep]],
-                "match_uid": cu[flat_o[keep]],
-                "cosine": flat_s[keep],
-            }))
+            # Query rows in chunks, so a block needs chunk x candidates memory.
+            for s in range(0, len(qq), _QUERY_CHUNK):
+                part = qq.iloc[s:s + _QUERY_CHUNK]
+                Q = _unit_rows(_stack(part["vector"]))
+                sims = np.round(Q @ C.T, 12)
+                sims[cy[None, :] >= part["year"].to_numpy()[:, None]] = -np.inf
+                r, col, val = _topk_rows(sims, k)
+                outs.append(pd.DataFrame({
+                    "sentence_uid": part["sentence_uid"].to_numpy()[r],
+                    "match_uid": cu[col],
+                    "cosine": val,
+                }))
         return pd.concat(outs, ignore_index=True) if outs else empty
 
     return kernel

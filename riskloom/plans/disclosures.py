@@ -187,3 +187,45 @@ SELECT lo.document_url, lo.item, la.text IS NOT NULL AS accepted, la.text,
 FROM lo LEFT JOIN la ON la.document_url = lo.document_url AND la.item = lo.item AND la.rn = 1
 WHERE lo.rn = 1
 """
+
+
+# Reference SQL (DuckDB) for risk_sentences.  DuckDB's regular expressions
+# have no lookbehind, so a sentence break is marked with chr(1) after the
+# punctuation and the text is split on it.
+RISK_SENTENCES_SQL = r"""
+WITH acc AS (
+  SELECT upper(trim(ticker)) AS ticker, year, cik, body, fetched_at, response_id
+  FROM section_responses
+  WHERE item = '1A' AND status_code = 200
+    AND length(regexp_replace(coalesce(body, ''), '[\s\x0b\x1c-\x1f\x85\p{Z}]+', '', 'g')) > 0),
+cur AS (
+  SELECT ticker, year, arg_max(cik, (fetched_at, response_id)) AS cik,
+         arg_max(body, (fetched_at, response_id)) AS body
+  FROM acc GROUP BY ticker, year),
+cleaned AS (
+  SELECT ticker, year, cik,
+    trim(regexp_replace(regexp_replace(
+      trim(regexp_replace(coalesce(body, ''), '[\s\x0b\x1c-\x1f\x85\p{Z}]+', ' ', 'g')),
+      '(?i)table of contents', '', 'g'), '[\x00-\x08\x0b\x0c\x0e-\x1f\x7f]', '', 'g')) AS para
+  FROM cur),
+kept AS (
+  SELECT ticker, year, cik,
+    list_filter(list_transform(string_split(regexp_replace(para, '([.!?]) +', '\1' || chr(1), 'g'), chr(1)),
+                lambda x: trim(x)), lambda x: length(x) > 10) AS sents
+  FROM cleaned WHERE length(para) > 50),
+s AS (
+  SELECT ticker, year, cik, unnest(sents) AS sentence, unnest(range(len(sents))) AS sentence_idx FROM kept)
+SELECT ticker, year::SMALLINT AS year, cik, 0 AS paragraph_idx, sentence_idx::INTEGER AS sentence_idx, sentence,
+  len(regexp_extract_all(sentence, '[^ ]+'))::INTEGER AS word_count,
+  contains(lower(sentence), 'risk') AS contains_risk,
+  (contains(lower(sentence), 'could') OR contains(lower(sentence), 'may') OR contains(lower(sentence), 'might')
+   OR contains(lower(sentence), 'potential') OR contains(lower(sentence), 'uncertain')
+   OR contains(lower(sentence), 'adverse')) AS contains_uncertainty,
+  list_sort(list_distinct(list_filter(regexp_extract_all(lower(sentence), '[\p{L}\p{N}_]+'),
+    lambda x: list_contains(['adverse', 'breach', 'competitive', 'compliance', 'cybersecurity', 'debt', 'decline',
+      'delay', 'disruption', 'downturn', 'economic', 'failure', 'fluctuation', 'inflationary', 'lawsuit',
+      'liability', 'litigation', 'negative', 'pandemic', 'recession', 'regulatory', 'risk', 'shortage',
+      'uncertainty', 'volatility'], x)))) AS risk_keywords,
+  concat_ws('_', ticker, year, 0, sentence_idx) AS sentence_uid
+FROM s
+"""

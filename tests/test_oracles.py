@@ -4,6 +4,7 @@ from tests.compare import duck, rows_equal
 from riskloom.plans import catalog, disclosures, embeddings, market
 
 CASES = [
+    ("risk_sentences", disclosures.risk_sentences, disclosures.RISK_SENTENCES_SQL),
     ("section_acceptance", disclosures.section_acceptance, disclosures.SECTION_ACCEPTANCE_SQL),
     ("company_cik", catalog.company_cik, catalog.COMPANY_CIK_SQL),
     ("request_grid", catalog.request_grid, catalog.REQUEST_GRID_SQL),
