@@ -345,9 +345,10 @@ def feature_importance(dataset: DataFrame, folds: DataFrame, features=TEXT_COLUM
             stacked = stacked.unionByName(c)
         scored = model.transform(va.transform(stacked))
         mse = scored.groupBy("feature").agg(F.avg((F.col(target) - F.col("prediction")) ** 2).alias("mse"))
-        ref = mse.where(F.col("feature") == "__none__").select(F.col("mse").alias("_ref"))
-        r = mse.where(F.col("feature") != "__none__").join(F.broadcast(ref), how="inner").select(
-            F.lit(f).cast("int").alias("fold"), "feature", (F.col("mse") - F.col("_ref")).alias("importance")
+        mse = mse.withColumn("fold", F.lit(f).cast("int"))
+        ref = mse.where(F.col("feature") == "__none__").select("fold", F.col("mse").alias("_ref"))
+        r = mse.where(F.col("feature") != "__none__").join(F.broadcast(ref), "fold").select(
+            "fold", "feature", (F.col("mse") - F.col("_ref")).alias("importance")
         )
         out = r if out is None else out.unionByName(r)
     if out is None:

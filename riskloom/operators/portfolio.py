@@ -68,9 +68,10 @@ def portfolio_returns(weights: DataFrame, returns: DataFrame, bench: DataFrame,
     cal = bench.select("Date").distinct()
     rb = weights.select("frequency", "rebalance_date").distinct()
     # each trading day's applicable rebalance: the latest one strictly before it
-    ev = cal.select(F.col("Date")).join(
-        F.broadcast(rb.select("frequency").distinct()), how="inner"
-    ).join(rb.withColumnRenamed("rebalance_date", "Date").withColumn("_is_rb", F.lit(True)), ["frequency", "Date"], "left")
+    # The frequencies are a handful of names; every trading day is repeated once per frequency.
+    freqs = [r[0] for r in rb.select("frequency").distinct().collect()]
+    ev = cal.select(F.col("Date"), F.explode(F.array(*[F.lit(f) for f in freqs])).alias("frequency")).join(
+        rb.withColumnRenamed("rebalance_date", "Date").withColumn("_is_rb", F.lit(True)), ["frequency", "Date"], "left")
     w = Window.partitionBy("frequency").orderBy("Date").rowsBetween(Window.unboundedPreceding, -1)
     days = ev.select(
         "frequency", "Date",

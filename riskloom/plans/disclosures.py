@@ -229,3 +229,66 @@ SELECT ticker, year::SMALLINT AS year, cik, 0 AS paragraph_idx, sentence_idx::IN
   concat_ws('_', ticker, year, 0, sentence_idx) AS sentence_uid
 FROM s
 """
+
+# Reference SQL (DuckDB) for sentence_keyword_counts, over the sentence SQL above.
+SENTENCE_KEYWORD_COUNTS_SQL = (
+    "WITH rs AS (" + RISK_SENTENCES_SQL + "), k AS (SELECT ticker, year, unnest(risk_keywords) AS keyword FROM rs) "
+    "SELECT ticker, year, keyword, count(*)::BIGINT AS sentence_count FROM k GROUP BY ticker, year, keyword"
+)
+
+# Reference SQL (DuckDB) for sentence_sentiment, over the sentence SQL above.
+SENTENCE_SENTIMENT_SQL = (
+    "WITH rs AS (" + RISK_SENTENCES_SQL + r"""),
+o AS (
+  SELECT text_sha256, model, labels, logits,
+         CASE model WHEN 'tone-fin-2' THEN 2 WHEN 'tone-base-1' THEN 1 END AS pref
+  FROM sentiment_outputs),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY text_sha256 ORDER BY pref DESC, logits DESC NULLS LAST) AS rn
+  FROM o WHERE pref IS NOT NULL),
+j AS (
+  SELECT rs.sentence_uid, rs.sentence, r.model, r.labels, r.logits,
+         (r.logits IS NOT NULL AND len(r.logits) > 0 AND length(rs.sentence) > 0) AS ok
+  FROM rs LEFT JOIN r ON r.rn = 1 AND r.text_sha256 = sha256(rs.sentence)),
+e AS (
+  SELECT *, list_transform(logits, lambda x: exp(x::DOUBLE - list_max(logits)::DOUBLE)) AS ex FROM j),
+p AS (
+  SELECT *, list_transform(ex, lambda x: x / list_sum(ex)) AS probs FROM e)
+SELECT sentence_uid,
+  CASE WHEN ok THEN CAST(coalesce(probs[list_position(labels, 'positive')], 0.0)
+                         - coalesce(probs[list_position(labels, 'negative')], 0.0) AS FLOAT)
+       ELSE CAST(0.0 AS FLOAT) END AS sentiment_score,
+  CASE WHEN ok AND len(list_filter(probs, lambda x: x = list_max(probs))) = 1
+       THEN labels[list_position(probs, list_max(probs))] ELSE 'neutral' END AS sentiment_label,
+  CASE WHEN ok THEN model END AS model
+FROM p
+""")
+
+# Reference SQL (DuckDB) for yearly_risk_stats, over the two queries above.
+YEARLY_RISK_STATS_SQL = (
+    "WITH rs AS (" + RISK_SENTENCES_SQL + "), ss AS (" + SENTENCE_SENTIMENT_SQL + r"""),
+s AS (SELECT rs.*, ss.sentiment_score FROM rs JOIN ss USING (sentence_uid)),
+kc AS (
+  SELECT ticker, year, keyword, count(*) AS n FROM (SELECT ticker, year, unnest(risk_keywords) AS keyword FROM s)
+  GROUP BY ticker, year, keyword),
+kr AS (
+  SELECT ticker, year, keyword, n,
+         row_number() OVER (PARTITION BY ticker, year ORDER BY n DESC, keyword) AS rk FROM kc),
+top AS (
+  SELECT ticker, year, list({'keyword': keyword, 'count': n::BIGINT} ORDER BY rk) AS top_risk_keywords
+  FROM kr WHERE rk <= 10 GROUP BY ticker, year),
+g AS (
+  SELECT ticker, year, arg_min(cik, (paragraph_idx, sentence_idx)) AS cik,
+         count(*)::BIGINT AS total_sentences, count(DISTINCT paragraph_idx)::BIGINT AS total_paragraphs,
+         avg(word_count) AS avg_len, count_if(contains_risk)::BIGINT AS risk_sentence_count,
+         count_if(contains_uncertainty)::BIGINT AS uncertainty_sentence_count, avg(sentiment_score::DOUBLE) AS avg_sent
+  FROM s GROUP BY ticker, year)
+SELECT g.ticker, g.year, cik, total_sentences, total_paragraphs,
+  round_even(avg_len * 100, 0) / 100 AS avg_sentence_length,
+  risk_sentence_count, uncertainty_sentence_count,
+  round_even(risk_sentence_count::DOUBLE / total_sentences * 100 * 100, 0) / 100 AS risk_sentence_pct,
+  round_even(uncertainty_sentence_count::DOUBLE / total_sentences * 100 * 100, 0) / 100 AS uncertainty_sentence_pct,
+  coalesce(round_even(avg_sent * 10000, 0) / 10000, 0.0) AS avg_sentiment_score,
+  coalesce(top.top_risk_keywords, []) AS top_risk_keywords
+FROM g LEFT JOIN top USING (ticker, year)
+""")

@@ -106,8 +106,9 @@ def novelty_volatility_link(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _signals(spark, data_dir):
-    feats = embeddings.filing_text_features(spark, data_dir)
-    return feats, align_filings(spark, data_dir), market.benchmark_series(spark, data_dir)
+    """Filing features and anchors, checkpointed: every frequency reads them."""
+    feats = cut_lineage(embeddings.filing_text_features(spark, data_dir))
+    return feats, cut_lineage(align_filings(spark, data_dir)), market.benchmark_series(spark, data_dir)
 
 
 def quintile_portfolios(spark: SparkSession, data_dir: str, signal: str = "novelty_score_mean",
@@ -123,7 +124,8 @@ def quintile_portfolios(spark: SparkSession, data_dir: str, signal: str = "novel
 
 def portfolio_returns(spark: SparkSession, data_dir: str, cost_bps: float = 5.0) -> DataFrame:
     """Daily long-short returns net of turnover costs per frequency."""
-    weights = quintile_portfolios(spark, data_dir)
+    # Checkpointed: positions, rebalance dates and turnover all read the weights.
+    weights = cut_lineage(quintile_portfolios(spark, data_dir))
     clean = market.clean_prices(spark, data_dir)
     return pf.portfolio_returns(weights, mk.daily_returns(clean), market.benchmark_series(spark, data_dir), cost_bps)
 

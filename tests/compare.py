@@ -31,7 +31,8 @@ def _norm(v, digits):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        # DuckDB returns a struct as a dict in field order; Spark returns a Row.
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v

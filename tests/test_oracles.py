@@ -5,6 +5,9 @@ from riskloom.plans import catalog, disclosures, embeddings, market
 
 CASES = [
     ("risk_sentences", disclosures.risk_sentences, disclosures.RISK_SENTENCES_SQL),
+    ("sentence_keyword_counts", disclosures.sentence_keyword_counts, disclosures.SENTENCE_KEYWORD_COUNTS_SQL),
+    ("sentence_sentiment", disclosures.sentence_sentiment, disclosures.SENTENCE_SENTIMENT_SQL),
+    ("yearly_risk_stats", disclosures.yearly_risk_stats, disclosures.YEARLY_RISK_STATS_SQL),
     ("section_acceptance", disclosures.section_acceptance, disclosures.SECTION_ACCEPTANCE_SQL),
     ("company_cik", catalog.company_cik, catalog.COMPANY_CIK_SQL),
     ("request_grid", catalog.request_grid, catalog.REQUEST_GRID_SQL),
