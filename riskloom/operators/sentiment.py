@@ -21,7 +21,8 @@ def best_outputs(outputs: DataFrame, preference=MODEL_PREFERENCE) -> DataFrame:
     rank = F.lit(None).cast("int")
     for i, m in enumerate(preference):
         rank = F.when(F.col("model") == m, F.lit(len(preference) - i)).otherwise(rank)
-    o = outputs.withColumn("_pref", rank).where(F.col("_pref").isNotNull())
+    # A plain IN filter reaches the Parquet scan; the rank expression would not.
+    o = outputs.where(F.col("model").isin(list(preference))).withColumn("_pref", rank)
     g = o.groupBy("text_sha256").agg(
         F.max_by(F.struct("model", "labels", "logits"), F.struct("_pref", "logits")).alias("w")
     )
