@@ -212,3 +212,48 @@ def _mom(n: int) -> str:
 PRICE_MOMENTUM_SQL = _RETURNS_CTE + f"""
 SELECT ticker, "Date", {_mom(21)}, {_mom(63)}, {_mom(126)}, {_mom(252)} FROM r
 """
+
+# Reference SQL (DuckDB) for forward_targets.
+FORWARD_TARGETS_SQL = _RETURNS_CTE + """
+SELECT ticker, "Date",
+  CASE WHEN lead("Date", 30) OVER w IS NOT NULL THEN stddev_samp(daily_return) OVER (
+    PARTITION BY ticker ORDER BY "Date" ROWS BETWEEN 1 FOLLOWING AND 30 FOLLOWING) * sqrt(252) END
+    AS forward_volatility_30d,
+  CASE WHEN lead("Date", 30) OVER w IS NOT NULL THEN lead("Adj_Close", 30) OVER w / NULLIF("Adj_Close", 0) - 1 END
+    AS forward_return_30d,
+  lead("Date", 30) OVER w AS window_end_date
+FROM r
+WINDOW w AS (PARTITION BY ticker ORDER BY "Date")
+"""
+
+# Reference SQL (DuckDB) for rolling_beta.
+ROLLING_BETA_SQL = _RETURNS_CTE + f""",
+bs AS ({BENCHMARK_SERIES_SQL}),
+b AS (
+  SELECT "Date", "Adj_Close" / NULLIF(lag("Adj_Close") OVER (ORDER BY "Date"), 0) - 1 AS market_return
+  FROM bs WHERE "Adj_Close" IS NOT NULL),
+j AS (SELECT r.ticker, r."Date", r.daily_return, b.market_return FROM r JOIN b USING ("Date"))
+SELECT ticker, "Date",
+  CASE WHEN regr_count(daily_return, market_return) OVER w = 252
+       THEN regr_slope(daily_return, market_return) OVER w END AS beta_252d
+FROM j
+WINDOW w AS (PARTITION BY ticker ORDER BY "Date" ROWS BETWEEN 251 PRECEDING AND CURRENT ROW)
+"""
+
+# Reference SQL (DuckDB) for capm_forward_alpha, over the references above.
+CAPM_FORWARD_ALPHA_SQL = f"""
+WITH ft AS ({FORWARD_TARGETS_SQL}),
+rb AS ({ROLLING_BETA_SQL}),
+bs AS ({BENCHMARK_SERIES_SQL}),
+rf AS ({RISK_FREE_RATE_SQL}),
+t AS (
+  SELECT bs."Date",
+    CASE WHEN lead(bs."Date", 30) OVER w IS NOT NULL THEN sum(coalesce(rf."Risk_Free_Rate", 0) / 252) OVER (
+      ORDER BY bs."Date" ROWS BETWEEN 1 FOLLOWING AND 30 FOLLOWING) END AS rf_fwd,
+    CASE WHEN lead(bs."Date", 30) OVER w IS NOT NULL THEN lead(bs."Adj_Close", 30) OVER w / NULLIF(bs."Adj_Close", 0) - 1 END
+      AS mkt_fwd
+  FROM bs LEFT JOIN rf USING ("Date")
+  WINDOW w AS (ORDER BY bs."Date"))
+SELECT ft.ticker, ft."Date", (ft.forward_return_30d - t.rf_fwd) - rb.beta_252d * (t.mkt_fwd - t.rf_fwd) AS alpha_30d
+FROM ft JOIN rb USING (ticker, "Date") LEFT JOIN t USING ("Date")
+"""

@@ -1,7 +1,7 @@
 import pytest
 
 from tests.compare import duck, rows_equal
-from riskloom.plans import catalog, disclosures, embeddings, market
+from riskloom.plans import catalog, disclosures, embeddings, market, modeling
 
 CASES = [
     ("risk_sentences", disclosures.risk_sentences, disclosures.RISK_SENTENCES_SQL),
@@ -19,6 +19,9 @@ CASES = [
     ("factor_returns", market.factor_returns, market.FACTOR_RETURNS_SQL),
     ("trailing_volatility", market.trailing_volatility, market.TRAILING_VOLATILITY_SQL),
     ("price_momentum", market.price_momentum, market.PRICE_MOMENTUM_SQL),
+    ("forward_targets", market.forward_targets, market.FORWARD_TARGETS_SQL),
+    ("rolling_beta", market.rolling_beta, market.ROLLING_BETA_SQL),
+    ("capm_forward_alpha", modeling.capm_forward_alpha, market.CAPM_FORWARD_ALPHA_SQL),
 ]
 
 
