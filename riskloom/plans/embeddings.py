@@ -129,3 +129,68 @@ r AS (
   SELECT *, row_number() OVER (PARTITION BY text_sha256, model ORDER BY created_at DESC, vector DESC) AS rn FROM u)
 SELECT text_sha256, model, vector, len(vector)::INTEGER AS dims, created_at FROM r WHERE rn = 1
 """
+
+# Reference SQL (DuckDB) for previous_filing.
+PREVIOUS_FILING_SQL = (
+    "WITH rs AS (" + disclosures.RISK_SENTENCES_SQL + "), k AS (SELECT DISTINCT ticker, year FROM rs) "
+    "SELECT ticker, year, lag(year) OVER (PARTITION BY ticker ORDER BY year) AS previous_year FROM k"
+)
+
+# Reference SQL (DuckDB) for sentence_vectors.
+SENTENCE_VECTORS_SQL = (
+    "WITH rs AS (" + disclosures.RISK_SENTENCES_SQL + "), vc AS (" + VECTOR_CACHE_COMPACTION_SQL + ") "
+    """SELECT rs.sentence_uid, vc.vector, vc.vector IS NOT NULL AS cached,
+         CASE WHEN vc.vector IS NOT NULL THEN len(vc.vector)::INTEGER END AS dims
+       FROM rs LEFT JOIN vc ON vc.model = 'enc-mini-v2' AND vc.text_sha256 = sha256(rs.sentence)"""
+)
+
+# Reference SQL (DuckDB) for sentence_novelty: an all-pairs join per filing
+# and its previous filing, cosines in double precision, zero vectors at 0.
+SENTENCE_NOVELTY_SQL = (
+    "WITH rs AS (" + disclosures.RISK_SENTENCES_SQL + "), sv AS (" + SENTENCE_VECTORS_SQL + "), "
+    "pf AS (" + PREVIOUS_FILING_SQL + "), "
+    """s AS (SELECT rs.sentence_uid, rs.ticker, rs.year, sv.vector::DOUBLE[] AS v FROM rs JOIN sv USING (sentence_uid)),
+cur AS (SELECT s.*, pf.previous_year FROM s JOIN pf USING (ticker, year)),
+pairs AS (
+  SELECT c.sentence_uid,
+         max(CASE WHEN list_dot_product(c.v, c.v) = 0 OR list_dot_product(p.v, p.v) = 0 THEN 0.0
+                  ELSE list_cosine_similarity(c.v, p.v) END) AS mx
+  FROM cur c JOIN s p
+    ON p.ticker = c.ticker AND p.year = c.previous_year AND p.v IS NOT NULL AND c.v IS NOT NULL
+   AND len(p.v) = len(c.v)
+  GROUP BY c.sentence_uid)
+SELECT cur.sentence_uid, cur.ticker, cur.year,
+  CASE WHEN mx IS NULL THEN NULL
+       WHEN greatest(0.0, least(1.0, 1.0 - mx)) < 1e-9 THEN CAST(0.0 AS FLOAT)
+       ELSE CAST(greatest(0.0, least(1.0, 1.0 - mx)) AS FLOAT) END AS novelty_score
+FROM cur LEFT JOIN pairs USING (sentence_uid)"""
+)
+
+# Reference SQL (DuckDB) for filing_text_features, over the sentence, tone and
+# novelty references.
+FILING_TEXT_FEATURES_SQL = (
+    "WITH rs AS (" + disclosures.RISK_SENTENCES_SQL + "), ss AS (" + disclosures.SENTENCE_SENTIMENT_SQL + "), "
+    "nv AS (" + SENTENCE_NOVELTY_SQL + "), "
+    """s AS (
+  SELECT rs.ticker, rs.year, rs.sentence, rs.word_count, rs.contains_risk, rs.contains_uncertainty,
+         ss.sentiment_score, nv.novelty_score
+  FROM rs JOIN ss USING (sentence_uid) JOIN nv USING (sentence_uid))
+SELECT ticker, year,
+  count(sentence)::BIGINT AS total_sentences,
+  coalesce(sum(word_count), 0)::BIGINT AS total_words,
+  coalesce(avg(word_count), 0) AS avg_sentence_length,
+  coalesce(avg(sentiment_score::DOUBLE), 0) AS sentiment_score_mean,
+  coalesce(stddev_samp(sentiment_score::DOUBLE), 0) AS sentiment_score_std,
+  coalesce(min(sentiment_score)::DOUBLE, 0) AS sentiment_score_min,
+  coalesce(max(sentiment_score)::DOUBLE, 0) AS sentiment_score_max,
+  round_even(count_if(sentiment_score < CAST(-0.1 AS FLOAT))::DOUBLE * 100 / count(*) * 100, 0) / 100 AS pct_sentiment_neg,
+  round_even(count_if(sentiment_score > CAST(0.1 AS FLOAT))::DOUBLE * 100 / count(*) * 100, 0) / 100 AS pct_sentiment_pos,
+  round_even(count_if(contains_risk)::DOUBLE * 100 / count(*) * 100, 0) / 100 AS risk_mention_pct,
+  round_even(count_if(contains_uncertainty)::DOUBLE * 100 / count(*) * 100, 0) / 100 AS uncertainty_mention_pct,
+  coalesce(avg(novelty_score::DOUBLE), 0) AS novelty_score_mean,
+  coalesce(stddev_samp(novelty_score::DOUBLE), 0) AS novelty_score_std,
+  coalesce(max(novelty_score)::DOUBLE, 0) AS novelty_score_max,
+  coalesce(round_even(count_if(novelty_score > CAST(0.5 AS FLOAT))::DOUBLE * 100 / count(*) * 100, 0) / 100, 0)
+    AS pct_novelty_gt_0_5
+FROM s GROUP BY ticker, year"""
+)

@@ -13,6 +13,10 @@ CASES = [
     ("request_grid", catalog.request_grid, catalog.REQUEST_GRID_SQL),
     ("company_validation", catalog.company_validation, catalog.COMPANY_VALIDATION_SQL),
     ("vector_cache_compaction", embeddings.vector_cache_compaction, embeddings.VECTOR_CACHE_COMPACTION_SQL),
+    ("previous_filing", embeddings.previous_filing, embeddings.PREVIOUS_FILING_SQL),
+    ("sentence_vectors", embeddings.sentence_vectors, embeddings.SENTENCE_VECTORS_SQL),
+    ("sentence_novelty", embeddings.sentence_novelty, embeddings.SENTENCE_NOVELTY_SQL),
+    ("filing_text_features", embeddings.filing_text_features, embeddings.FILING_TEXT_FEATURES_SQL),
     ("clean_prices", market.clean_prices, market.CLEAN_PRICES_SQL),
     ("benchmark_series", market.benchmark_series, market.BENCHMARK_SERIES_SQL),
     ("risk_free_rate", market.risk_free_rate, market.RISK_FREE_RATE_SQL),
