@@ -292,3 +292,60 @@ SELECT g.ticker, g.year, cik, total_sentences, total_paragraphs,
   coalesce(top.top_risk_keywords, []) AS top_risk_keywords
 FROM g LEFT JOIN top USING (ticker, year)
 """)
+
+_TREND_MEASURES = (
+    "total_sentences", "total_paragraphs", "avg_sentence_length", "risk_sentence_count",
+    "uncertainty_sentence_count", "risk_sentence_pct", "uncertainty_sentence_pct", "avg_sentiment_score",
+)
+
+
+def _trend_columns() -> str:
+    out = []
+    for m in _TREND_MEASURES:
+        out.append(f"round_even(({m}::DOUBLE - p_{m}::DOUBLE) * 10000, 0) / 10000 AS delta_{m}")
+        out.append(f"coalesce(CASE WHEN p_{m} IS NOT NULL AND p_{m} <> 0 "
+                   f"THEN round_even(({m}::DOUBLE / p_{m}::DOUBLE - 1) * 100 * 100, 0) / 100 END, 0.0) AS pct_change_{m}")
+    return ",\n  ".join(out)
+
+
+# Reference SQL (DuckDB) for risk_trend_report, over yearly_risk_stats.
+RISK_TREND_REPORT_SQL = (
+    "WITH ys AS (" + YEARLY_RISK_STATS_SQL + "), l AS (SELECT *, lag(year) OVER w AS previous_year, "
+    + ", ".join(f"lag({m}) OVER w AS p_{m}" for m in _TREND_MEASURES)
+    + " FROM ys WINDOW w AS (PARTITION BY ticker ORDER BY year))\nSELECT ticker, year, previous_year,\n  "
+    + _trend_columns() + "\nFROM l"
+)
+
+_SECTORS = "co AS (SELECT upper(trim(ticker)) AS ticker, max(sector) AS sector FROM companies GROUP BY 1)"
+
+# Reference SQL (DuckDB) for sector_risk_rollup.
+SECTOR_RISK_ROLLUP_SQL = (
+    "WITH ys AS (" + YEARLY_RISK_STATS_SQL + "), " + _SECTORS + ", "
+    """s AS (SELECT ys.*, coalesce(co.sector, 'Unknown') AS sector FROM ys LEFT JOIN co USING (ticker))
+SELECT sector, year, count(*)::BIGINT AS filings, sum(total_sentences)::BIGINT AS sentences,
+  round_even(sum(risk_sentence_count)::DOUBLE / sum(total_sentences) * 100 * 100, 0) / 100 AS risk_pct,
+  round_even(sum(uncertainty_sentence_count)::DOUBLE / sum(total_sentences) * 100 * 100, 0) / 100 AS uncertainty_pct
+FROM s GROUP BY ROLLUP (sector, year)"""
+)
+
+# Reference SQL (DuckDB) for keyword_sector_trends.
+KEYWORD_SECTOR_TRENDS_SQL = (
+    "WITH ys AS (" + YEARLY_RISK_STATS_SQL + "), kc AS (" + SENTENCE_KEYWORD_COUNTS_SQL + "), " + _SECTORS + ", "
+    """tot AS (SELECT coalesce(co.sector, 'Unknown') AS sector, year, sum(total_sentences) AS t
+         FROM ys LEFT JOIN co USING (ticker) GROUP BY 1, 2),
+k AS (SELECT coalesce(co.sector, 'Unknown') AS sector, year, keyword, sum(sentence_count)::BIGINT AS sentence_count
+      FROM kc LEFT JOIN co USING (ticker) GROUP BY 1, 2, 3)
+SELECT k.sector, k.year, keyword, sentence_count,
+  round_even(sentence_count::DOUBLE / t * 100 * 10000, 0) / 10000 AS share_pct
+FROM k LEFT JOIN tot USING (sector, year)"""
+)
+
+# Reference SQL (DuckDB) for risk_language_movers.
+RISK_LANGUAGE_MOVERS_SQL = (
+    "WITH tr AS (" + RISK_TREND_REPORT_SQL + "), ys AS (" + YEARLY_RISK_STATS_SQL + "), "
+    """j AS (SELECT tr.ticker, tr.year, tr.delta_risk_sentence_pct, ys.risk_sentence_pct
+         FROM tr JOIN ys USING (ticker, year)
+         WHERE tr.previous_year IS NOT NULL AND tr.delta_risk_sentence_pct > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY delta_risk_sentence_pct DESC, ticker) AS rk FROM j)
+SELECT year, rk::INTEGER AS rank, ticker, risk_sentence_pct, delta_risk_sentence_pct FROM r WHERE rk <= 10"""
+)

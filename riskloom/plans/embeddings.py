@@ -194,3 +194,15 @@ SELECT ticker, year,
     AS pct_novelty_gt_0_5
 FROM s GROUP BY ticker, year"""
 )
+
+# Reference SQL (DuckDB) for novelty_by_sector, from the unfilled novelty means.
+NOVELTY_BY_SECTOR_SQL = (
+    "WITH nv AS (" + SENTENCE_NOVELTY_SQL + "), pf AS (" + PREVIOUS_FILING_SQL + "), "
+    """co AS (SELECT upper(trim(ticker)) AS ticker, max(sector) AS sector FROM companies GROUP BY 1),
+f AS (SELECT ticker, year, avg(novelty_score::DOUBLE) AS m FROM nv GROUP BY ticker, year),
+s AS (SELECT coalesce(co.sector, 'Unknown') AS sector, f.year, f.m
+      FROM f JOIN pf USING (ticker, year) LEFT JOIN co USING (ticker)
+      WHERE pf.previous_year IS NOT NULL AND f.m IS NOT NULL)
+SELECT sector, year, count(*)::BIGINT AS filings, avg(m) AS mean_novelty, max(m) AS max_novelty
+FROM s GROUP BY sector, year"""
+)

@@ -8,6 +8,10 @@ CASES = [
     ("sentence_keyword_counts", disclosures.sentence_keyword_counts, disclosures.SENTENCE_KEYWORD_COUNTS_SQL),
     ("sentence_sentiment", disclosures.sentence_sentiment, disclosures.SENTENCE_SENTIMENT_SQL),
     ("yearly_risk_stats", disclosures.yearly_risk_stats, disclosures.YEARLY_RISK_STATS_SQL),
+    ("risk_trend_report", disclosures.risk_trend_report, disclosures.RISK_TREND_REPORT_SQL),
+    ("sector_risk_rollup", disclosures.sector_risk_rollup, disclosures.SECTOR_RISK_ROLLUP_SQL),
+    ("keyword_sector_trends", disclosures.keyword_sector_trends, disclosures.KEYWORD_SECTOR_TRENDS_SQL),
+    ("risk_language_movers", disclosures.risk_language_movers, disclosures.RISK_LANGUAGE_MOVERS_SQL),
     ("section_acceptance", disclosures.section_acceptance, disclosures.SECTION_ACCEPTANCE_SQL),
     ("company_cik", catalog.company_cik, catalog.COMPANY_CIK_SQL),
     ("request_grid", catalog.request_grid, catalog.REQUEST_GRID_SQL),
@@ -17,6 +21,7 @@ CASES = [
     ("sentence_vectors", embeddings.sentence_vectors, embeddings.SENTENCE_VECTORS_SQL),
     ("sentence_novelty", embeddings.sentence_novelty, embeddings.SENTENCE_NOVELTY_SQL),
     ("filing_text_features", embeddings.filing_text_features, embeddings.FILING_TEXT_FEATURES_SQL),
+    ("novelty_by_sector", embeddings.novelty_by_sector, embeddings.NOVELTY_BY_SECTOR_SQL),
     ("clean_prices", market.clean_prices, market.CLEAN_PRICES_SQL),
     ("benchmark_series", market.benchmark_series, market.BENCHMARK_SERIES_SQL),
     ("risk_free_rate", market.risk_free_rate, market.RISK_FREE_RATE_SQL),
