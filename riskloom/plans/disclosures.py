@@ -349,3 +349,33 @@ RISK_LANGUAGE_MOVERS_SQL = (
 r AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY delta_risk_sentence_pct DESC, ticker) AS rk FROM j)
 SELECT year, rk::INTEGER AS rank, ticker, risk_sentence_pct, delta_risk_sentence_pct FROM r WHERE rk <= 10"""
 )
+
+
+def _clean_sql(body: str) -> str:
+    """DuckDB expression of the cleaned section text (one paragraph)."""
+    ws = r"'[\s\x0b\x1c-\x1f\x85\p{Z}]+'"
+    return (f"trim(regexp_replace(regexp_replace(trim(regexp_replace(coalesce({body}, ''), {ws}, ' ', 'g')), "
+            r"'(?i)table of contents', '', 'g'), '[\x00-\x08\x0b\x0c\x0e-\x1f\x7f]', '', 'g'))")
+
+
+def _sentence_count_sql(body: str) -> str:
+    """DuckDB expression of the number of sentences a body yields."""
+    p = _clean_sql(body)
+    split = (f"list_filter(list_transform(string_split(regexp_replace({p}, '([.!?]) +', '\\1' || chr(1), 'g'), "
+             f"chr(1)), lambda x: trim(x)), lambda x: length(x) > 10)")
+    return f"CASE WHEN length({p}) > 50 THEN len({split}) ELSE 0 END"
+
+
+# Reference SQL (DuckDB) for late_section_revisions.
+LATE_SECTION_REVISIONS_SQL = r"""
+WITH acc AS (
+  SELECT upper(trim(ticker)) AS ticker, year, body, fetched_at, response_id
+  FROM section_responses
+  WHERE item = '1A' AND status_code = 200
+    AND length(regexp_replace(coalesce(body, ''), '[\s\x0b\x1c-\x1f\x85\p{Z}]+', '', 'g')) > 0),
+n AS (SELECT *, """ + _sentence_count_sql("body") + r""" AS ns, sha256(body) AS h FROM acc)
+SELECT ticker, year, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+  count(DISTINCT h)::BIGINT AS versions,
+  (arg_max(ns, (fetched_at, response_id)) - arg_min(ns, (fetched_at, response_id)))::BIGINT AS sentence_delta
+FROM n GROUP BY ticker, year HAVING count(DISTINCT h) >= 2
+"""

@@ -206,3 +206,12 @@ s AS (SELECT coalesce(co.sector, 'Unknown') AS sector, f.year, f.m
 SELECT sector, year, count(*)::BIGINT AS filings, avg(m) AS mean_novelty, max(m) AS max_novelty
 FROM s GROUP BY sector, year"""
 )
+
+# Reference SQL (DuckDB) for vector_cache_misses.
+VECTOR_CACHE_MISSES_SQL = (
+    "WITH rs AS (" + disclosures.RISK_SENTENCES_SQL + "), sv AS (" + SENTENCE_VECTORS_SQL + "), "
+    """m AS (SELECT rs.* FROM rs JOIN sv USING (sentence_uid) WHERE NOT sv.cached)
+SELECT sha256(sentence) AS text_sha256, sentence, count(*)::BIGINT AS uses,
+  arg_min(ticker, (year, ticker)) AS first_ticker, min(year)::SMALLINT AS first_year
+FROM m GROUP BY sentence"""
+)

@@ -13,12 +13,14 @@ CASES = [
     ("keyword_sector_trends", disclosures.keyword_sector_trends, disclosures.KEYWORD_SECTOR_TRENDS_SQL),
     ("risk_language_movers", disclosures.risk_language_movers, disclosures.RISK_LANGUAGE_MOVERS_SQL),
     ("section_acceptance", disclosures.section_acceptance, disclosures.SECTION_ACCEPTANCE_SQL),
+    ("late_section_revisions", disclosures.late_section_revisions, disclosures.LATE_SECTION_REVISIONS_SQL),
     ("company_cik", catalog.company_cik, catalog.COMPANY_CIK_SQL),
     ("request_grid", catalog.request_grid, catalog.REQUEST_GRID_SQL),
     ("company_validation", catalog.company_validation, catalog.COMPANY_VALIDATION_SQL),
     ("vector_cache_compaction", embeddings.vector_cache_compaction, embeddings.VECTOR_CACHE_COMPACTION_SQL),
     ("previous_filing", embeddings.previous_filing, embeddings.PREVIOUS_FILING_SQL),
     ("sentence_vectors", embeddings.sentence_vectors, embeddings.SENTENCE_VECTORS_SQL),
+    ("vector_cache_misses", embeddings.vector_cache_misses, embeddings.VECTOR_CACHE_MISSES_SQL),
     ("sentence_novelty", embeddings.sentence_novelty, embeddings.SENTENCE_NOVELTY_SQL),
     ("filing_text_features", embeddings.filing_text_features, embeddings.FILING_TEXT_FEATURES_SQL),
     ("novelty_by_sector", embeddings.novelty_by_sector, embeddings.NOVELTY_BY_SECTOR_SQL),
