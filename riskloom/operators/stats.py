@@ -96,7 +96,7 @@ def year_over_year(stats: DataFrame, measures=MEASURES) -> DataFrame:
 
 
 def risk_trend_report(stats: DataFrame) -> DataFrame:
-    """The contract columns of the trend report: keys, previous year and changes."""
+    """The published columns of the trend report: keys, previous year and changes."""
     yoy = year_over_year(stats)
     change_cols = []
     for m in MEASURES:

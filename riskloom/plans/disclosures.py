@@ -379,3 +379,17 @@ SELECT ticker, year, min(fetched_at) AS first_fetched_at, max(fetched_at) AS las
   (arg_max(ns, (fetched_at, response_id)) - arg_min(ns, (fetched_at, response_id)))::BIGINT AS sentence_delta
 FROM n GROUP BY ticker, year HAVING count(DISTINCT h) >= 2
 """
+
+
+def _for_item(sql: str, item: str) -> str:
+    """The same reference SQL over the accepted texts of another section item."""
+    return sql.replace("WHERE item = '1A'", f"WHERE item = '{item}'")
+
+
+# Reference SQL (DuckDB) for section_features: the yearly statistics of
+# items 1A and 7, side by side.
+SECTION_FEATURES_SQL = "\nUNION ALL\n".join(
+    f"SELECT ticker, year, '{item}' AS section, total_sentences, avg_sentence_length, risk_sentence_pct, "
+    f"uncertainty_sentence_pct, avg_sentiment_score FROM ({_for_item(YEARLY_RISK_STATS_SQL, item)})"
+    for item in (sections.RISK_ITEM, sections.MDA_ITEM)
+)
