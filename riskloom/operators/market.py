@@ -230,14 +230,29 @@ def benchmark_returns(bench: DataFrame) -> DataFrame:
 
 def rolling_beta(clean: DataFrame, bench: DataFrame, window: int = TRADING_DAYS) -> DataFrame:
     """Least-squares slope of stock on benchmark daily return over the last
-    ``window`` paired dates; NULL with fewer pairs or zero benchmark variance."""
+    ``window`` paired dates; NULL with fewer pairs or zero benchmark variance.
+
+    The window sums come from running totals minus the totals ``window`` rows
+    earlier, so each row costs O(1) instead of re-aggregating its whole frame.
+    A pair with a missing or NaN return does not count; a benchmark variance
+    within 1e-12 of its raw second moment is treated as zero.
+    """
     r = daily_returns(clean).select("ticker", "Date", "daily_return")
     m = broadcast_if_small(benchmark_returns(bench), CALENDAR_ROWS_MAX)
     j = r.join(m, "Date")
-    fw = _w().rowsBetween(1 - window, 0)
-    beta = F.regr_slope("daily_return", "market_return").over(fw)
-    n = F.regr_count("daily_return", "market_return").over(fw)
-    return j.select("ticker", "Date", F.when(n == window, beta).alias(f"beta_{window}d"))
+    y, x = F.col("daily_return"), F.col("market_return")
+    ok = y.isNotNull() & x.isNotNull() & ~F.isnan(y) & ~F.isnan(x)
+    x0, y0 = F.when(ok, x).otherwise(0.0), F.when(ok, y).otherwise(0.0)
+    terms = {"n": F.when(ok, 1).otherwise(0), "sx": x0, "sy": y0, "sxx": x0 * x0, "sxy": x0 * y0}
+    run = _w().rowsBetween(Window.unboundedPreceding, 0)
+    j = j.select("ticker", "Date", *[F.sum(e).over(run).alias(f"_r{k}") for k, e in terms.items()])
+    win = {k: F.col(f"_r{k}") - F.coalesce(F.lag(f"_r{k}", window).over(_w()), F.lit(0)) for k in terms}
+    j = j.select("ticker", "Date", *[v.alias(f"_w{k}") for k, v in win.items()])
+    n = F.col("_wn")
+    sxx = F.col("_wsxx") - F.col("_wsx") * F.col("_wsx") / n
+    sxy = F.col("_wsxy") - F.col("_wsx") * F.col("_wsy") / n
+    varies = sxx > F.lit(1e-12) * F.col("_wsxx")
+    return j.select("ticker", "Date", F.when((n == window) & varies, sxy / sxx).alias(f"beta_{window}d"))
 
 
 def price_quality_report(raw: DataFrame, index: DataFrame) -> DataFrame:
