@@ -254,7 +254,7 @@ def similar_disclosures_approx(with_vectors: DataFrame, k: int = 5, nlist: int |
 
     An inverted-file index: k-means over unit vectors gives ``nlist`` lists
     (default sqrt(n)); each candidate is filed under its nearest list and each
-    query searches its ``nprobe`` nearest lists (default a tenth of them).
+    query searches its ``nprobe`` nearest lists (default 2 sqrt(nlist)).
     Within a list the exact kernel scores every (query, candidate) pair, so
     every returned cosine is exact and only matches filed in unsearched lists
     can be missed.  Lists are split into candidate and query sub-blocks of at
@@ -272,12 +272,15 @@ def similar_disclosures_approx(with_vectors: DataFrame, k: int = 5, nlist: int |
                                  F.lit(0.0).alias("cosine"))
     dims, n = int(top["d"]), int(top["count"])
     nlist = max(1, min(nlist or int(round(math.sqrt(n))), max_lists, n))
-    nprobe = max(1, min(nprobe or math.ceil(nlist / 10), nlist))
+    # Probes grow with the square root of the list count, so the share of the
+    # corpus a query scans shrinks as the corpus grows.
+    nprobe = max(1, min(nprobe or math.ceil(2 * math.sqrt(nlist)), nlist))
     feats = Normalizer(inputCol="_v", outputCol="features").transform(
         v.where(F.size("vector") == dims).select(array_to_vector("vector").alias("_v"))
     ).persist()
     try:
-        km = KMeans(k=nlist, seed=seed, maxIter=20).fit(feats)
+        # The lists only route searches, so a partly converged quantizer is enough.
+        km = KMeans(k=nlist, seed=seed, maxIter=10).fit(feats)
     finally:
         feats.unpersist()
     centres = _unit_rows(np.array([np.asarray(c, dtype=np.float64) for c in km.clusterCenters()]))
