@@ -18,6 +18,8 @@ CASES = [
     ("company_cik", catalog.company_cik, catalog.COMPANY_CIK_SQL),
     ("request_grid", catalog.request_grid, catalog.REQUEST_GRID_SQL),
     ("company_validation", catalog.company_validation, catalog.COMPANY_VALIDATION_SQL),
+    ("filing_timeliness", catalog.filing_timeliness, catalog.FILING_TIMELINESS_SQL),
+    ("filing_search_hits", catalog.filing_search_hits, catalog.FILING_SEARCH_HITS_SQL),
     ("vector_cache_compaction", embeddings.vector_cache_compaction, embeddings.VECTOR_CACHE_COMPACTION_SQL),
     ("previous_filing", embeddings.previous_filing, embeddings.PREVIOUS_FILING_SQL),
     ("sentence_vectors", embeddings.sentence_vectors, embeddings.SENTENCE_VECTORS_SQL),
