@@ -20,6 +20,7 @@ CASES = [
     ("company_validation", catalog.company_validation, catalog.COMPANY_VALIDATION_SQL),
     ("filing_timeliness", catalog.filing_timeliness, catalog.FILING_TIMELINESS_SQL),
     ("filing_search_hits", catalog.filing_search_hits, catalog.FILING_SEARCH_HITS_SQL),
+    ("cik_reconciliation", catalog.cik_reconciliation, catalog.CIK_RECONCILIATION_SQL),
     ("vector_cache_compaction", embeddings.vector_cache_compaction, embeddings.VECTOR_CACHE_COMPACTION_SQL),
     ("previous_filing", embeddings.previous_filing, embeddings.PREVIOUS_FILING_SQL),
     ("sentence_vectors", embeddings.sentence_vectors, embeddings.SENTENCE_VECTORS_SQL),
