@@ -393,3 +393,17 @@ SECTION_FEATURES_SQL = "\nUNION ALL\n".join(
     f"uncertainty_sentence_pct, avg_sentiment_score FROM ({_for_item(YEARLY_RISK_STATS_SQL, item)})"
     for item in (sections.RISK_ITEM, sections.MDA_ITEM)
 )
+
+
+def boilerplate_sentences_sql(min_tickers: int = 10) -> str:
+    """Reference SQL (DuckDB) for boilerplate_sentences, over the sentence SQL above."""
+    return (
+        "WITH rs AS (" + RISK_SENTENCES_SQL + ") "
+        "SELECT sentence, count(DISTINCT ticker)::BIGINT AS tickers, "
+        "count(DISTINCT (ticker, year))::BIGINT AS filings, count(*)::BIGINT AS occurrences, "
+        "min(year)::SMALLINT AS first_year, max(year)::SMALLINT AS last_year "
+        f"FROM rs GROUP BY sentence HAVING count(DISTINCT ticker) >= {int(min_tickers)}"
+    )
+
+
+BOILERPLATE_SENTENCES_SQL = boilerplate_sentences_sql()
