@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import round_half_even
 from riskloom.operators.stats import with_sector
+from riskloom.session import broadcast_if_small
 
 KEYS = ["ticker", "year"]
 NEG_THRESHOLD = -0.1
@@ -85,6 +86,40 @@ def novelty_by_sector(features_raw: DataFrame, previous: DataFrame, companies: D
     )
 
 
+# Sector-year totals hold one row per (sector, year): sectors times years.
+SECTOR_YEARS_MAX = 100_000
+
+
+def sector_peer_novelty(features_raw: DataFrame, previous: DataFrame, companies: DataFrame) -> DataFrame:
+    """Per filing with a novelty mean, the mean novelty of the other filings of
+    its sector in the same year, and its own distance from that mean.
+
+    Peers are every other filing of the (sector, year) with a previous filing
+    and a novelty mean.  The peer mean is (sector-year sum - own) / (count - 1):
+    one grouped aggregation that combines map-side, joined back through a
+    size-checked broadcast, so a sector holding most filings never gathers in
+    one task and no filing is paired with another.  NULL when a filing has no
+    peer.
+    """
+    f = features_raw.join(previous, KEYS).where(
+        F.col("previous_year").isNotNull() & F.col("novelty_score_mean").isNotNull()
+    )
+    f = with_sector(f, companies).select(*KEYS, "sector", "novelty_score_mean")
+    totals = f.groupBy("sector", "year").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("novelty_score_mean").alias("_s")
+    )
+    j = f.join(broadcast_if_small(totals, SECTOR_YEARS_MAX), ["sector", "year"])
+    peer_mean = F.when(
+        F.col("_n") > 1, (F.col("_s") - F.col("novelty_score_mean")) / (F.col("_n") - 1)
+    )
+    return j.select(
+        *KEYS, "sector", "novelty_score_mean",
+        (F.col("_n") - 1).alias("peer_filings"),
+        peer_mean.alias("peer_novelty_mean"),
+        (F.col("novelty_score_mean") - peer_mean).alias("novelty_vs_peers"),
+    )
+
+
 def sentiment_histograms(scored: DataFrame, bins: int = HIST_BINS) -> DataFrame:
     """Per filing, the share of sentences in each of ``bins`` equal-width tone
     bins over [-1, 1]."""

@@ -109,6 +109,13 @@ def novelty_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.novelty_by_sector(raw, nv.previous_filing(raw.select("ticker", "year")), t.companies)
 
 
+def sector_peer_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each filing's novelty against the mean of its sector's other filings that year."""
+    t = Landed(spark, data_dir)
+    raw = filing_text_features_raw(spark, data_dir)
+    return ft.sector_peer_novelty(raw, nv.previous_filing(raw.select("ticker", "year")), t.companies)
+
+
 def sentiment_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tone change of each filing against the company's previous filing."""
     t = Landed(spark, data_dir)
@@ -215,3 +222,21 @@ SELECT sha256(sentence) AS text_sha256, sentence, count(*)::BIGINT AS uses,
   arg_min(ticker, (year, ticker)) AS first_ticker, min(year)::SMALLINT AS first_year
 FROM m GROUP BY sentence"""
 )
+
+# Reference SQL (DuckDB) for sector_peer_novelty: the peer mean as a plain
+# average over the other filings of the sector and year.
+SECTOR_PEER_NOVELTY_SQL = (
+    "WITH nv AS (" + SENTENCE_NOVELTY_SQL + "), pf AS (" + PREVIOUS_FILING_SQL + "), "
+    """co AS (SELECT upper(trim(ticker)) AS ticker, max(sector) AS sector FROM companies GROUP BY 1),
+f AS (SELECT ticker, year, avg(novelty_score::DOUBLE) AS m FROM nv GROUP BY ticker, year),
+s AS (SELECT f.ticker, f.year, coalesce(co.sector, 'Unknown') AS sector, f.m
+      FROM f JOIN pf USING (ticker, year) LEFT JOIN co USING (ticker)
+      WHERE pf.previous_year IS NOT NULL AND f.m IS NOT NULL),
+p AS (
+  SELECT a.ticker, a.year, count(b.m) AS n, avg(b.m) AS pm
+  FROM s a LEFT JOIN s b ON b.sector = a.sector AND b.year = a.year AND b.ticker <> a.ticker
+  GROUP BY a.ticker, a.year)
+SELECT s.ticker, s.year, s.sector, s.m AS novelty_score_mean, p.n::BIGINT AS peer_filings,
+       p.pm AS peer_novelty_mean, s.m - p.pm AS novelty_vs_peers
+FROM s JOIN p USING (ticker, year)"""
+)

@@ -28,6 +28,7 @@ CASES = [
     ("sentence_novelty", embeddings.sentence_novelty, embeddings.SENTENCE_NOVELTY_SQL),
     ("filing_text_features", embeddings.filing_text_features, embeddings.FILING_TEXT_FEATURES_SQL),
     ("novelty_by_sector", embeddings.novelty_by_sector, embeddings.NOVELTY_BY_SECTOR_SQL),
+    ("sector_peer_novelty", embeddings.sector_peer_novelty, embeddings.SECTOR_PEER_NOVELTY_SQL),
     ("clean_prices", market.clean_prices, market.CLEAN_PRICES_SQL),
     ("benchmark_series", market.benchmark_series, market.BENCHMARK_SERIES_SQL),
     ("risk_free_rate", market.risk_free_rate, market.RISK_FREE_RATE_SQL),
