@@ -37,6 +37,28 @@ def compact_vector_cache(cache: DataFrame, model: str | None = None) -> DataFram
     )
 
 
+def dimension_report(cache: DataFrame) -> DataFrame:
+    """Health of the embedding cache per (model, vector length).
+
+    One row per model and length (``dims`` NULL for NULL vectors): rows,
+    distinct text hashes, zero vectors, vectors with a NaN, infinite or NULL
+    element, usable rows and the latest ``created_at``.  All counts are
+    partial aggregates that combine map-side, so a model holding most of the
+    cache is reduced before the shuffle.
+    """
+    v = F.col("vector")
+    zero = (F.size(v) > 0) & ~F.exists(v, lambda x: x.isNull() | F.isnan(x) | (x != 0))
+    bad = F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return cache.groupBy("model", F.size(v).cast("int").alias("dims")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("text_sha256").alias("distinct_texts"),
+        F.count_if(zero).alias("zero_vectors"),
+        F.count_if(bad).alias("non_finite_vectors"),
+        F.count_if(usable_vector(v)).alias("usable_rows"),
+        F.max("created_at").alias("latest_created_at"),
+    )
+
+
 def attach_vectors(sentences: DataFrame, cache: DataFrame, model: str = ENCODER_MODEL) -> DataFrame:
     """The sentence table plus ``vector`` (NULL when the cache has no usable
     vector for the text under ``model``), ``cached`` and ``dims``."""

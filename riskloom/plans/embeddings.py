@@ -34,6 +34,11 @@ def vector_cache_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.compact_vector_cache(Landed(spark, data_dir).vector_cache)
 
 
+def vector_dimension_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cached vectors per encoder model and length, with zero and non-finite counts."""
+    return vectors.dimension_report(Landed(spark, data_dir).vector_cache)
+
+
 def write_compacted_cache(spark: SparkSession, cache_path: str, out_path: str) -> DataFrame:
     """Compact the cache table at ``cache_path`` into a new table at ``out_path``.
 
@@ -240,3 +245,17 @@ SELECT s.ticker, s.year, s.sector, s.m AS novelty_score_mean, p.n::BIGINT AS pee
        p.pm AS peer_novelty_mean, s.m - p.pm AS novelty_vs_peers
 FROM s JOIN p USING (ticker, year)"""
 )
+
+# Reference SQL (DuckDB) for vector_dimension_report.
+VECTOR_DIMENSION_REPORT_SQL = """
+SELECT model, len(vector)::INTEGER AS dims, count(*)::BIGINT AS rows,
+  count(DISTINCT text_sha256)::BIGINT AS distinct_texts,
+  count(*) FILTER (WHERE len(vector) > 0
+    AND NOT list_bool_or(list_transform(vector, lambda x: x IS NULL OR isnan(x) OR x <> 0)))::BIGINT AS zero_vectors,
+  count(*) FILTER (WHERE list_bool_or(list_transform(vector, lambda x: x IS NULL OR isnan(x) OR isinf(x))))::BIGINT
+    AS non_finite_vectors,
+  count(*) FILTER (WHERE vector IS NOT NULL
+    AND NOT coalesce(list_bool_or(list_transform(vector, lambda x: isnan(x) OR x IS NULL)), false))::BIGINT AS usable_rows,
+  max(created_at) AS latest_created_at
+FROM vector_cache GROUP BY model, len(vector)
+"""

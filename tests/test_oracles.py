@@ -22,6 +22,7 @@ CASES = [
     ("filing_search_hits", catalog.filing_search_hits, catalog.FILING_SEARCH_HITS_SQL),
     ("cik_reconciliation", catalog.cik_reconciliation, catalog.CIK_RECONCILIATION_SQL),
     ("vector_cache_compaction", embeddings.vector_cache_compaction, embeddings.VECTOR_CACHE_COMPACTION_SQL),
+    ("vector_dimension_report", embeddings.vector_dimension_report, embeddings.VECTOR_DIMENSION_REPORT_SQL),
     ("previous_filing", embeddings.previous_filing, embeddings.PREVIOUS_FILING_SQL),
     ("sentence_vectors", embeddings.sentence_vectors, embeddings.SENTENCE_VECTORS_SQL),
     ("vector_cache_misses", embeddings.vector_cache_misses, embeddings.VECTOR_CACHE_MISSES_SQL),
