@@ -41,6 +41,45 @@ def section_acceptance(responses: DataFrame, item: str = RISK_ITEM) -> DataFrame
     )
 
 
+def acceptance_history(responses: DataFrame, item: str | None = None) -> DataFrame:
+    """Every extraction response with its fate, to audit retries and re-extractions.
+
+    One row per response (all items, or ``item`` only): usable (status 200
+    and a non-blank body), accepted (its text is the one
+    ``section_acceptance`` attaches), latest (the newest response of its
+    (document_url, item), ties by greatest response_id) and outcome:
+    'accepted', 'superseded' (usable but replaced by a later usable one),
+    'failed' (status other than 200) or 'empty' (status 200, blank body).
+
+    The winning ids come from a grouped ``max_by`` that combines map-side and
+    are flagged back through a join on the unique response_id, so a document
+    retried many times is never gathered into one task.
+    """
+    r = responses if item is None else responses.where(F.col("item") == item)
+    r = r.withColumn("usable", accepted_flag())
+    win = r.groupBy("document_url", "item").agg(
+        F.max_by(F.col("response_id"), F.when(F.col("usable"), _recency())).alias("_acc"),
+        F.max_by(F.col("response_id"), _recency()).alias("_last"),
+    )
+    flags = (
+        win.select(F.col("_acc").alias("response_id"), F.lit(True).alias("accepted"), F.lit(False).alias("latest"))
+        .unionByName(win.select(F.col("_last").alias("response_id"), F.lit(False).alias("accepted"), F.lit(True).alias("latest")))
+        .where(F.col("response_id").isNotNull())
+        .groupBy("response_id").agg(F.max("accepted").alias("accepted"), F.max("latest").alias("latest"))
+    )
+    j = r.join(flags, "response_id", "left")
+    acc = F.coalesce(F.col("accepted"), F.lit(False))
+    outcome = (
+        F.when(acc, "accepted").when(F.col("usable"), "superseded")
+        .when(F.col("status_code") == 200, "empty").otherwise("failed")
+    )
+    return j.select(
+        "document_url", "item", "response_id", tx.norm_ticker(F.col("ticker")).alias("ticker"), "year",
+        "fetched_at", "status_code", F.length("body").alias("body_chars"), "usable",
+        acc.alias("accepted"), F.coalesce(F.col("latest"), F.lit(False)).alias("latest"), outcome.alias("outcome"),
+    )
+
+
 def current_section_text(responses: DataFrame, item: str = RISK_ITEM) -> DataFrame:
     """The accepted text of ``item`` per (trimmed upper-cased ticker, year).
 

@@ -77,6 +77,11 @@ def section_acceptance(spark: SparkSession, data_dir: str, item: str = sections.
     return sections.section_acceptance(Landed(spark, data_dir).section_responses, item)
 
 
+def section_acceptance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every extraction response with whether it was usable, accepted, superseded or failed."""
+    return sections.acceptance_history(Landed(spark, data_dir).section_responses)
+
+
 def late_section_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filings whose accepted text was replaced by a different later extraction."""
     return sections.late_section_revisions(Landed(spark, data_dir).section_responses)
@@ -407,3 +412,22 @@ def boilerplate_sentences_sql(min_tickers: int = 10) -> str:
 
 
 BOILERPLATE_SENTENCES_SQL = boilerplate_sentences_sql()
+
+# Reference SQL (DuckDB) for section_acceptance_history, with ranking windows.
+SECTION_ACCEPTANCE_HISTORY_SQL = r"""
+WITH r AS (
+  SELECT *, status_code = 200
+            AND length(regexp_replace(coalesce(body, ''), '[\s\x0b\x1c-\x1f\x85\p{Z}]+', '', 'g')) > 0 AS usable
+  FROM section_responses),
+k AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY document_url, item, usable ORDER BY fetched_at DESC, response_id DESC) = 1
+      AND usable AS accepted,
+    row_number() OVER (PARTITION BY document_url, item ORDER BY fetched_at DESC, response_id DESC) = 1 AS latest
+  FROM r)
+SELECT document_url, item, response_id, upper(trim(ticker)) AS ticker, year, fetched_at, status_code,
+  length(body)::INTEGER AS body_chars, usable, accepted, latest,
+  CASE WHEN accepted THEN 'accepted' WHEN usable THEN 'superseded'
+       WHEN status_code = 200 THEN 'empty' ELSE 'failed' END AS outcome
+FROM k
+"""

@@ -14,6 +14,7 @@ CASES = [
     ("risk_language_movers", disclosures.risk_language_movers, disclosures.RISK_LANGUAGE_MOVERS_SQL),
     ("section_acceptance", disclosures.section_acceptance, disclosures.SECTION_ACCEPTANCE_SQL),
     ("late_section_revisions", disclosures.late_section_revisions, disclosures.LATE_SECTION_REVISIONS_SQL),
+    ("section_acceptance_history", disclosures.section_acceptance_history, disclosures.SECTION_ACCEPTANCE_HISTORY_SQL),
     ("section_features", disclosures.section_features, disclosures.SECTION_FEATURES_SQL),
     ("company_cik", catalog.company_cik, catalog.COMPANY_CIK_SQL),
     ("request_grid", catalog.request_grid, catalog.REQUEST_GRID_SQL),
