@@ -166,7 +166,8 @@ def _topk_kernel_factory(k: int):
         qlen = q["vector"].map(len)
         clen = c["vector"].map(len)
         for d in sorted(set(qlen.unique()) & set(clen.unique())):
-            qq = q[qlen == d]
+            # Queries in year order, so each chunk spans few years.
+            qq = q[qlen == d].sort_values("year", kind="stable")
             cc = c[clen == d].sort_values("sentence_uid", kind="stable")
             C = _unit_rows(_stack(cc["vector"]))
             cy = cc["year"].to_numpy()
@@ -174,13 +175,19 @@ def _topk_kernel_factory(k: int):
             # Query rows in chunks, so a block needs chunk x candidates memory.
             for s in range(0, len(qq), _QUERY_CHUNK):
                 part = qq.iloc[s:s + _QUERY_CHUNK]
+                qy = part["year"].to_numpy()
+                # Only candidates from before the chunk's latest year can match;
+                # they stay in uid order, so ties still break by smaller uid.
+                sel = np.flatnonzero(cy < qy.max())
+                if len(sel) == 0:
+                    continue
                 Q = _unit_rows(_stack(part["vector"]))
-                sims = np.round(Q @ C.T, 12)
-                sims[cy[None, :] >= part["year"].to_numpy()[:, None]] = -np.inf
+                sims = np.round(Q @ C[sel].T, 12)
+                sims[cy[sel][None, :] >= qy[:, None]] = -np.inf
                 r, col, val = _topk_rows(sims, k)
                 outs.append(pd.DataFrame({
                     "sentence_uid": part["sentence_uid"].to_numpy()[r],
-                    "match_uid": cu[col],
+                    "match_uid": cu[sel][col],
                     "cosine": val,
                 }))
         return pd.concat(outs, ignore_index=True) if outs else empty

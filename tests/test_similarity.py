@@ -41,3 +41,55 @@ def test_approx_recall_and_exact_cosines(spark, sf001):
         assert [x[0] for x in lst] == list(range(1, len(lst) + 1))
         cs = [x[1] for x in lst]
         assert all(cs[i] >= cs[i + 1] for i in range(len(cs) - 1))
+
+
+def _brute_topk(rows, k):
+    """Plain nested loops: earlier-year candidates of the same length, cosine
+    rounded to 12 places (zero vectors score 0), ties by smaller uid."""
+    out = {}
+    for uid, year, v in rows:
+        cands = []
+        for cu, cy, cv in rows:
+            if cy >= year or len(cv) != len(v):
+                continue
+            na, nb = math.sqrt(sum(x * x for x in v)), math.sqrt(sum(x * x for x in cv))
+            cos = 0.0 if na == 0 or nb == 0 else sum(x * y for x, y in zip(v, cv)) / (na * nb)
+            cands.append((-round(cos, 12), cu))
+        cands.sort()
+        out[uid] = [(cu, -c) for c, cu in cands[:k]]
+    return out
+
+
+def test_exact_search_matches_brute_force(spark):
+    import random
+
+    from riskloom.operators import novelty
+
+    # made-up vectors over four years: exact duplicates for ties, a zero vector,
+    # a vector of another length and a first year with no earlier candidates
+    rnd = random.Random(7)
+    rows = []
+    for i in range(60):
+        year = 2018 + i % 4
+        v = [rnd.uniform(-1, 1) for _ in range(4)]
+        rows.append((f"s{i:03d}", year, v))
+    rows.append(("dup_a", 2019, rows[2][2]))
+    rows.append(("dup_b", 2019, rows[2][2]))
+    rows.append(("zero", 2020, [0.0, 0.0, 0.0, 0.0]))
+    rows.append(("short", 2021, [0.5, 0.5]))
+    rows.append(("short_old", 2018, [0.1, 0.9]))
+    df = spark.createDataFrame(rows, "sentence_uid string, year smallint, vector array<float>")
+    # float32 storage is what the job sees
+    stored = [(r["sentence_uid"], r["year"], list(r["vector"])) for r in df.collect()]
+    want = _brute_topk(stored, 5)
+    got = {}
+    for r in novelty.similar_disclosures(df, k=5, block_rows=7).collect():
+        got.setdefault(r["sentence_uid"], []).append((r["rank"], r["match_uid"], r["cosine"]))
+    want = {u: m for u, m in want.items() if m}
+    assert set(got) == set(want)
+    for uid, matches in want.items():
+        g = sorted(got[uid])
+        assert [x[0] for x in g] == list(range(1, len(matches) + 1))
+        assert [x[1] for x in g] == [m[0] for m in matches], uid
+        for (_, _, cos), (_, wc) in zip(g, matches):
+            assert abs(cos - wc) <= 1e-9
