@@ -56,7 +56,11 @@ def acceptance_history(responses: DataFrame, item: str | None = None) -> DataFra
     retried many times is never gathered into one task.
     """
     r = responses if item is None else responses.where(F.col("item") == item)
-    r = r.withColumn("usable", accepted_flag())
+    # Bodies are reduced to their length here, so no text is shuffled.
+    r = r.select(
+        "document_url", "item", "response_id", tx.norm_ticker(F.col("ticker")).alias("ticker"), "year",
+        "fetched_at", "status_code", F.length("body").alias("body_chars"), accepted_flag().alias("usable"),
+    )
     win = r.groupBy("document_url", "item").agg(
         F.max_by(F.col("response_id"), F.when(F.col("usable"), _recency())).alias("_acc"),
         F.max_by(F.col("response_id"), _recency()).alias("_last"),
@@ -74,9 +78,9 @@ def acceptance_history(responses: DataFrame, item: str | None = None) -> DataFra
         .when(F.col("status_code") == 200, "empty").otherwise("failed")
     )
     return j.select(
-        "document_url", "item", "response_id", tx.norm_ticker(F.col("ticker")).alias("ticker"), "year",
-        "fetched_at", "status_code", F.length("body").alias("body_chars"), "usable",
-        acc.alias("accepted"), F.coalesce(F.col("latest"), F.lit(False)).alias("latest"), outcome.alias("outcome"),
+        "document_url", "item", "response_id", "ticker", "year", "fetched_at", "status_code", "body_chars",
+        "usable", acc.alias("accepted"), F.coalesce(F.col("latest"), F.lit(False)).alias("latest"),
+        outcome.alias("outcome"),
     )
 
 
