@@ -172,19 +172,30 @@ def risk_language_movers(trend: DataFrame, stats: DataFrame, k: int = 10) -> Dat
 def boilerplate_sentences(sentences: DataFrame, min_tickers: int = 10) -> DataFrame:
     """Sentence texts reused word for word by at least ``min_tickers`` tickers.
 
-    Grouped on a hash of the text so the shuffle key is fixed-width; the text
-    itself rides along once per group.
+    Grouped on a hash of the text so the shuffle key is fixed-width.  Distinct
+    tickers and filings are counted by nesting groupings (text and filing,
+    then text and ticker, then text) instead of distinct aggregates, so every
+    level combines map-side and no row is duplicated per distinct count; the
+    text itself rides along once per group.
     """
-    s = sentences.select(
-        tx.sha256_hex(F.col("sentence")).alias("_h"), "sentence", "ticker", "year"
+    s = sentences.select(tx.sha256_hex(F.col("sentence")).alias("_h"), "sentence", "ticker", "year")
+    per_filing = s.groupBy("_h", "ticker", "year").agg(
+        F.first("sentence").alias("sentence"), F.count(F.lit(1)).alias("_occ")
     )
-    g = s.groupBy("_h").agg(
+    per_ticker = per_filing.groupBy("_h", "ticker").agg(
         F.first("sentence").alias("sentence"),
-        F.countDistinct("ticker").alias("tickers"),
-        F.countDistinct("ticker", "year").alias("filings"),
-        F.count(F.lit(1)).alias("occurrences"),
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
+        F.count(F.lit(1)).alias("_filings"),
+        F.sum("_occ").alias("_occ"),
+        F.min("year").alias("_lo"),
+        F.max("year").alias("_hi"),
+    )
+    g = per_ticker.groupBy("_h").agg(
+        F.first("sentence").alias("sentence"),
+        F.count(F.lit(1)).alias("tickers"),
+        F.sum("_filings").alias("filings"),
+        F.sum("_occ").alias("occurrences"),
+        F.min("_lo").alias("first_year"),
+        F.max("_hi").alias("last_year"),
     )
     return g.where(F.col("tickers") >= min_tickers).select(
         "sentence", "tickers", "filings", "occurrences",
