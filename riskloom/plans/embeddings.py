@@ -82,14 +82,20 @@ def similar_disclosures_approx(spark: SparkSession, data_dir: str, k: int = 5) -
     return nv.similar_disclosures_approx(sentences_with_vectors(spark, data_dir), k)
 
 
-def _features(spark: SparkSession, data_dir: str, fill: bool) -> DataFrame:
+def text_features_from(spark: SparkSession, data_dir: str, with_vectors: DataFrame, fill: bool = True) -> DataFrame:
+    """Filing text features from a sentence table that already carries its
+    vectors, so a job that also needs the vectors splits the text only once."""
     t = Landed(spark, data_dir)
-    sents = disclosures.risk_sentences(spark, data_dir)
+    sents = with_vectors.drop("vector", "cached", "dims", "text_sha256")
     scored = sentiment.with_sentiment(sents, t.sentiment_outputs)
-    nov = nv.sentence_novelty(vectors.attach_vectors(sents, t.vector_cache))
+    nov = nv.sentence_novelty(with_vectors)
     return ft.filing_text_features(scored, nov, fill=fill)
 
 
+def _features(spark: SparkSession, data_dir: str, fill: bool) -> DataFrame:
+    return text_features_from(spark, data_dir, sentences_with_vectors(spark, data_dir), fill)
+
+
 def filing_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One text feature row per filing (volume, tone, risk shares, novelty)."""
     return _features(spark, data_dir, fill=True)
