@@ -41,7 +41,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The model fitted on labelled documents outside the held-out fifth."""
     labels = read(spark, data_dir, "labels").select("doc_id", "toxic").where(fold(F.col("doc_id"), 5) != 0)
-    return toxicity.fit_toxicity(read(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit_toxicity(read(spark, data_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

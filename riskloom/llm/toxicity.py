@@ -106,19 +106,19 @@ def labelled_features(labelled: DataFrame) -> DataFrame:
 
 
 def fit_toxicity(
-    labelled: DataFrame, max_rows: int = 6_000, max_features: int = 2_000, l1: float = 2e-4, swap_penalty: float = 5.0, steps: int = 300
+    docs: DataFrame, labels: DataFrame, max_rows: int = 6_000, max_features: int = 2_000, l1: float = 2e-4, swap_penalty: float = 5.0, steps: int = 300
 ) -> ToxicityModel:
-    """Fit the model on ``labelled`` (text, toxic as 0 or 1).
+    """Fit the model on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic).
 
-    At most ``max_rows`` texts are used, chosen by a hash of the text, and of
-    their features the ``max_features`` that tell the labels apart best and
-    stand in three texts at least.  Rows without a text or label are left out.
-    Without any row of either label, the score is the share of toxic rows, or
-    0 if there are none.
+    At most ``max_rows`` labels are used, chosen by a hash of their doc_id, and
+    of the texts' features the ``max_features`` that tell the labels apart best
+    and stand in three texts at least.  Rows without a text or label are left
+    out.  If all labels are alike, every text gets that label; without any, 0.
     """
-    usable = labelled.where("text is not null and toxic is not null").select("text", "toxic")
-    sample = usable.orderBy(F.xxhash64("text"), "toxic").limit(max_rows).repartition(16)
-    got = labelled_features(sample).toArrow()
+    usable = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
+    sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows)
+    labelled = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    got = labelled_features(labelled).toArrow()
     y = got.column("toxic").to_numpy().astype(float)
     if not len(y) or y.min() == y.max():
         return ToxicityModel({}, 30.0 if len(y) and y[0] else -30.0)
