@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import packing, secrets, tokens, toxicity
+from riskloom.llm import packing, quality, secrets, tokens, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -54,3 +54,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base counts of every document, and whether the quality rules keep it."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    judged = quality.apply_rules(docs, read(spark, data_dir, "labels"), "lang")
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
