@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import packing, quality, secrets, tokens, toxicity
+from riskloom.llm import near_dedup, packing, quality, secrets, tokens, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -62,3 +62,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality.apply_rules(docs, read(spark, data_dir, "labels"), "lang")
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near-duplicates; one of each is kept."""
+    groups = near_dedup.near_duplicates(read(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))

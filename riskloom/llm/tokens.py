@@ -66,11 +66,7 @@ class ColumnEncoder:
         raw, ends = words.text_bytes(column)
         if not len(raw):
             return np.zeros(0, np.int32), np.zeros(len(ends), np.int64)
-        start = np.zeros(len(raw), bool)
-        start[1:] = words.SPACE[raw[1:]] & ends_word(raw)[:-1]
-        start[ends[:-1][ends[:-1] < len(raw)]] = True
-        starts = np.flatnonzero(start)
-        coded = words.as_strings(raw, np.append(starts, len(raw))).dictionary_encode()
+        starts, coded = parts_of(raw, ends)
         parts = coded.dictionary.to_pylist()
         place = np.fromiter((self.known.get(p, -1) for p in parts), np.int64, len(parts))
         fresh = np.flatnonzero(place < 0)
@@ -132,6 +128,15 @@ class SharedRanks:
         return SharedRanks.encoders[self.name]
 
 
+def parts_of(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Where the parts of all texts start, and the parts by number."""
+    start = np.zeros(len(raw), bool)
+    start[1:] = words.SPACE[raw[1:]] & ends_word(raw)[:-1]
+    start[ends[:-1][ends[:-1] < len(raw)]] = True
+    starts = np.flatnonzero(start)
+    return starts, words.as_strings(raw, np.append(starts, len(raw))).dictionary_encode()
+
+
 def ends_word(raw: np.ndarray) -> np.ndarray:
     """True at bytes that surely end a character other than white space.
 
