@@ -17,6 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.llm.columns import bound
 from riskloom.session import cut_lineage
 
 SPACES = " \t\n\x0b\f\r"
@@ -29,11 +30,6 @@ MEASURES = ("symbol_share", "shout_share", "repeat_share", "dup_line_share")
 CUTOFFS = (0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7, 0.9)
 
 
-def bound(value: Column, use) -> Column:
-    """``use`` applied to ``value``, which is then computed once for each row."""
-    return F.transform(F.array(value), use)[0]
-
-
 def repeated_words(windows: Column) -> Column:
     """Number of words that lie in a window found twice or more.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import near_dedup, packing, quality, secrets, tokens, toxicity
+from riskloom.llm import bpe, near_dedup, packing, quality, secrets, tokens, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -68,3 +68,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near-duplicates; one of each is kept."""
     groups = near_dedup.near_duplicates(read(spark, data_dir, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
+
+
+def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded and decoded again, as counts and digests."""
+    path = tokens.tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = bpe.encode(read(spark, data_dir, "documents").select("doc_id", "text"), path)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"),
+    )

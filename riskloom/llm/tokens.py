@@ -116,15 +116,15 @@ class SharedRanks:
 
     encoders: dict[str, ColumnEncoder] = {}
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, kind: type[ColumnEncoder] = ColumnEncoder):
         ranks = read_ranks(path)
-        self.name = f"{path}:{zlib.crc32(repr(ranks).encode())}"
+        self.name, self.kind = f"{kind.__name__}:{path}:{zlib.crc32(repr(ranks).encode())}", kind
         self.ranks = spark.sparkContext.broadcast(ranks)
 
     def encoder(self) -> ColumnEncoder:
         if self.name not in SharedRanks.encoders:
             SharedRanks.encoders.clear()
-            SharedRanks.encoders[self.name] = ColumnEncoder(self.ranks.value)
+            SharedRanks.encoders[self.name] = self.kind(self.ranks.value)
         return SharedRanks.encoders[self.name]
 
 
