@@ -167,6 +167,11 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("rejected_by") == 0))
 
 
+def base_counts(docs: DataFrame) -> DataFrame:
+    """``docs`` with all counts and shares; columns of their names are replaced."""
+    return with_shares(measure(docs.drop("quality", *MEASURES, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_shouts")))
+
+
 def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str, max_loss: float = 0.04, level: float = 0.05) -> DataFrame:
     """Judge every row of ``docs`` by the base rules and controlled cutoffs.
 
@@ -176,8 +181,19 @@ def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str, max_loss: floa
     rows with a null stratum form one of their own.  Repeated rows are judged
     alike.  The measures are computed once and kept in the checkpoint folder.
     """
-    rest = docs.drop("quality", *MEASURES, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_shouts")
-    measured = cut_lineage(with_shares(measure(rest)).drop("text"))
+    measured = cut_lineage(base_counts(docs).drop("text"))
     graded = labels.where("quality is not null").select("doc_id", "quality")
     cutoffs = controlled_cutoffs(measured.join(graded, "doc_id"), stratum, max_loss, level)
     return judge(measured, cutoffs, stratum)
+
+
+def filter_rules(docs: DataFrame, labels: DataFrame, stratum: str, max_loss: float = 0.04, level: float = 0.05) -> DataFrame:
+    """The rows of ``docs`` that ``apply_rules`` would keep, with their texts.
+
+    Texts are measured again rather than joined to their verdicts, which would
+    move all of them between machines.
+    """
+    graded = labels.where("quality is not null").select("doc_id", "quality")
+    measured = base_counts(docs.select("doc_id", "text", stratum)).drop("text")
+    cutoffs = cut_lineage(controlled_cutoffs(measured.join(graded, "doc_id"), stratum, max_loss, level))
+    return judge(base_counts(docs), cutoffs, stratum).where("kept").select(*docs.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import bpe, near_dedup, packing, quality, secrets, tokens, toxicity
+from riskloom.llm import bpe, fingerprints, language, near_dedup, packing, quality, secrets, tokens, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -80,3 +80,29 @@ def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a network trained outside the held-out third."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    found = language.identify(docs.select("doc_id", "text"), language.fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document, of a half-edited version, and their likeness."""
+    blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = fingerprints.with_next(read(spark, data_dir, "documents").select("doc_id", "text"), blocks)
+    edited = pairs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("edited", fingerprints.half_edited(F.col("text"), F.col("next_text")))
+    marked = fingerprints.fingerprint(edited, ["text", "edited", "next_text"])
+    near = lambda other: fingerprints.likeness(*(F.col(c) for c in ("text_digests", f"{other}_digests", "text_table", f"{other}_table")))
+    return marked.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        fingerprints.as_text(F.col("text_table")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_table")).alias("edited_fingerprint"),
+        near("edited").alias("near_edited"),
+        near("next_text").alias("near_next"),
+    )
