@@ -205,7 +205,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
     spokes = crowded.select("band", "node").join(centres, "band").where("node <> a")
     stars = cut_lineage(plausible(spokes.select("a", F.col("node").alias("b"))))
     links = cut_lineage(confirmed(stars, docs, threshold))
-    groups = components(classes.select("node"), links)
+    groups = cut_lineage(components(classes.select("node"), links))
 
     # Bands whose members are still in different groups: compare across groups,
     # each pair in the first band that it shares.
@@ -218,7 +218,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
     across = left.join(right, "band").where((F.col("label_a") < F.col("label_b")) & near & first).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
     tried = stars.union(stars.select("b", "a"))
     more = cut_lineage(confirmed(across.join(tried, ["a", "b"], "left_anti"), docs, threshold))
-    groups = components(classes.select("node"), links.union(more))
+    # What the second pass adds joins whole groups.
+    label = lambda x: groups.toDF(x, f"label_{x}")
+    joined = more.join(label("a"), "a").join(label("b"), "b").select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))
+    merged = components(groups.select(F.col("label").alias("node")).distinct(), joined).toDF("label", "final")
+    groups = groups.join(merged, "label").select("node", F.col("final").alias("label"))
 
     final = classes.select("whole", "n_shingles", "node").join(groups, "node").select("whole", "n_shingles", "label")
     out = rows.select("doc_id", "n_shingles", "whole").join(final, ["whole", "n_shingles"], "left")
