@@ -183,7 +183,7 @@ def listing_filing_rows(listing_pages: DataFrame, form: str = ANNUAL_FORM, root:
     """
     table = hx.table_with_class(F.col("html"), "tableFile2")
     parsed = F.transform(
-        F.slice(hx.rows(table), 2, 1_000_000),
+        F.filter(hx.rows(table), lambda _, i: i > 0),
         lambda r: F.struct(
             F.size(hx.cells(r)).alias("n"),
             hx.cell_text(F.get(hx.cells(r), 0)).alias("form"),

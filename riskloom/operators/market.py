@@ -294,7 +294,3 @@ def price_quality_report(raw: DataFrame, index: DataFrame) -> DataFrame:
         F.col("off_calendar").cast("long"),
         (F.coalesce(F.col("_span"), F.lit(0)) - F.col("_on_days")).cast("long").alias("missing_days"),
     )
-
-
-def today() -> _dt.date:
-    return _dt.date.today()

@@ -187,30 +187,29 @@ def model_dataset(features_raw: DataFrame, aligned: DataFrame, companies: DataFr
     return d.select(*cols)
 
 
-def fold_plan(min_year: int, max_year: int, train: int = 5, test: int = 1, step: int = 1):
+def fold_plan(years: set[int], train: int = 5, test: int = 1, step: int = 1):
     """[(fold, train_start, train_end, test_start, test_end)] while test years exist."""
     out, f = [], 0
-    while True:
-        ts = min_year + f * step
+    while years:
+        ts = min(years) + f * step
         te = ts + train - 1
         qs, qe = te + 1, te + test
-        if qe > max_year:
-            return out
+        if not years.issuperset(range(qs, qe + 1)):
+            break
         out.append((f, ts, te, qs, qe))
         f += 1
+    return out
 
 
 def walk_forward_folds(dataset: DataFrame, train: int = 5, test: int = 1, step: int = 1) -> DataFrame:
     """(fold, ticker, year, role) for rolling yearly folds, purging training rows
     whose target window ends on or after January 1 of the first test year.
 
-    Only the two year bounds reach the driver; fold membership is computed
-    per row with array expressions.
+    Folds end before the first test year without rows.  Only the distinct years
+    reach the driver; fold membership is computed per row with array expressions.
     """
-    b = dataset.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).first()
-    if b is None or b["lo"] is None:
-        return dataset.sparkSession.createDataFrame([], "fold int, ticker string, year smallint, role string")
-    plan = fold_plan(int(b["lo"]), int(b["hi"]), train, test, step)
+    years = {int(r["year"]) for r in dataset.select("year").where("year is not null").distinct().collect()}
+    plan = fold_plan(years, train, test, step)
     if not plan:
         return dataset.sparkSession.createDataFrame([], "fold int, ticker string, year smallint, role string")
     folds = F.array(*[
@@ -373,7 +372,3 @@ def novelty_volatility_link(dataset: DataFrame, x: str = "novelty_score_mean", y
     )
     rho = F.when((F.col("vx") > 0) & (F.col("vy") > 0), F.col("c") / F.sqrt(F.col("vx") * F.col("vy")))
     return g.where(F.col("n") >= min_rows).select("year", "n", rho.alias("spearman"))
-
-
-def sqrt252() -> float:
-    return math.sqrt(mk.TRADING_DAYS)

@@ -195,8 +195,7 @@ def _topk_kernel_factory(k: int):
     return kernel
 
 
-def similar_disclosures(with_vectors: DataFrame, k: int = 5, block_rows: int = 20_000,
-                        max_blocks: int = 64) -> DataFrame:
+def similar_disclosures(with_vectors: DataFrame, k: int = 5, block_rows: int = 20_000) -> DataFrame:
     """For each sentence, the ``k`` most similar sentences of earlier years (any
     ticker) by cosine, ties by candidate uid, ranked from 1.
 
@@ -207,7 +206,7 @@ def similar_disclosures(with_vectors: DataFrame, k: int = 5, block_rows: int = 2
     """
     v = with_vectors.where(F.col("vector").isNotNull()).select("sentence_uid", "year", "vector")
     n = v.count()
-    blocks = max(1, min(max_blocks, math.ceil(n / block_rows)))
+    blocks = max(1, math.ceil(n / block_rows))
     # Block keys are ints on both sides of the cogroup, so equal keys meet.
     h = F.pmod(F.xxhash64("sentence_uid"), F.lit(blocks)).cast("int")
     ids = F.sequence(F.lit(0), F.lit(blocks - 1))
@@ -256,7 +255,7 @@ def _probe_factory(centres: np.ndarray, dims: int, nprobe: int):
 
 def similar_disclosures_approx(with_vectors: DataFrame, k: int = 5, nlist: int | None = None,
                                nprobe: int | None = None, block_rows: int = 20_000,
-                               max_lists: int = 4096, seed: int = 42) -> DataFrame:
+                               seed: int = 42) -> DataFrame:
     """Approximate :func:`similar_disclosures` for large query sets.
 
     An inverted-file index: k-means over unit vectors gives ``nlist`` lists
@@ -278,7 +277,7 @@ def similar_disclosures_approx(with_vectors: DataFrame, k: int = 5, nlist: int |
         return v.limit(0).select("sentence_uid", F.lit(1).alias("rank"), F.col("sentence_uid").alias("match_uid"),
                                  F.lit(0.0).alias("cosine"))
     dims, n = int(top["d"]), int(top["count"])
-    nlist = max(1, min(nlist or int(round(math.sqrt(n))), max_lists, n))
+    nlist = max(1, min(nlist or int(round(math.sqrt(n))), n))
     # Probes grow with the square root of the list count, so the share of the
     # corpus a query scans shrinks as the corpus grows.
     nprobe = max(1, min(nprobe or math.ceil(2 * math.sqrt(nlist)), nlist))

@@ -58,7 +58,8 @@ def benchmark_series(spark: SparkSession, data_dir: str, symbol: str = mk.BENCHM
 
 def risk_free_rate(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Treasury yield in percent turned into a Risk_Free_Rate column."""
-    return mk.risk_free_rate(Landed(spark, data_dir).risk_free, start, end)
+    # Read with the file's own columns: without a close there is nothing to return.
+    return mk.risk_free_rate(spark.read.parquet(f"{data_dir}/risk_free.parquet"), start, end)
 
 
 def factor_returns(spark: SparkSession, data_dir: str, start=None, end=None, zero_row: bool = False) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riskloom.operators.sentences import SENTENCE_SCHEMA
 
@@ -62,19 +61,22 @@ def archive_section_text(filing_text: DataFrame, path: str, text_col: str = "bod
 
 def read_section_archive(spark: SparkSession, path: str) -> DataFrame:
     """Archived section texts as (ticker, year, text), one row per file."""
-    df = spark.read.option("wholetext", "true").text(path)
-    return df.select("ticker", F.col("year").cast("int"), F.col("value").alias("text"))
+    df = spark.read.text(path, wholetext=True)
+    # The text writer ends each file with a line feed that isn't part of the text.
+    text = F.expr("substring(value, 1, length(value) - 1)")
+    return df.select("ticker", F.col("year").cast("int"), text.alias("text"))
 
 
 def write_trend_report(report: DataFrame, path: str) -> None:
     """Per-ticker trend reports: CSV with keywords as a JSON string, ZSTD
-    Parquet without keywords, and JSON of year -> keyword -> count."""
+    Parquet without keywords, and JSON of year -> keyword -> count.  Reports of
+    other tickers in the folder stay."""
     kw = F.col("top_risk_keywords")
     csv = report.withColumn(
         "top_risk_keywords", F.to_json(F.map_from_entries(F.transform(kw, lambda x: F.struct(x["keyword"], x["count"]))))
     )
-    csv.write.mode("overwrite").partitionBy("ticker").option("header", "true").csv(f"{path}/csv")
-    (report.drop("top_risk_keywords").write.mode("overwrite").partitionBy("ticker")
+    _dynamic(csv.write).partitionBy("ticker").option("header", "true").csv(f"{path}/csv")
+    (_dynamic(report.drop("top_risk_keywords").write).partitionBy("ticker")
      .option("compression", "zstd").parquet(f"{path}/parquet"))
     by_year = report.groupBy("ticker").agg(
         F.map_from_entries(F.collect_list(F.struct(
@@ -82,27 +84,22 @@ def write_trend_report(report: DataFrame, path: str) -> None:
             F.map_from_entries(F.transform(kw, lambda x: F.struct(x["keyword"], x["count"]))),
         ))).alias("keywords_by_year")
     )
-    by_year.write.mode("overwrite").partitionBy("ticker").json(f"{path}/json")
+    _dynamic(by_year.write).partitionBy("ticker").json(f"{path}/json")
 
 
 def write_parquet(df: DataFrame, path: str, partition_by=None, skip_empty: bool = True) -> bool:
-    """Write ``df`` as ZSTD Parquet, optionally partitioned; empty input is skipped."""
+    """Write ``df`` as ZSTD Parquet; empty input is skipped.
+
+    With ``partition_by``, only the partitions present in ``df`` are replaced.
+    """
     if skip_empty and df.isEmpty():
         return False
     w = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
-        w = w.partitionBy(*partition_by)
+        w = _dynamic(w).partitionBy(*partition_by)
     w.parquet(path)
     return True
 
 
 def write_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
-
-
-def strip_payload(df: DataFrame, payload=("sentences_payload", "sentence_rows")) -> DataFrame:
-    """Drop sentence payload columns before a summary is written."""
-    return df.drop(*[c for c in payload if c in df.columns])
-
-
-EMPTY_STRING_ARRAY = T.ArrayType(T.StringType())

@@ -69,7 +69,7 @@ def refresh_filing_features(spark: SparkSession, scored: DataFrame, table: str,
             stored.select(*KEY, *STATE), [current[c].eqNullSafe(stored[c]) for c in KEY + list(STATE)], "left_semi"
         )
         changed = current.join(same.select(*KEY), KEY, "left_anti").select(*KEY, merge.BUCKET_COL)
-        gone = stored.select(*KEY, merge.BUCKET_COL).join(current.select(*KEY), KEY, "left_anti")
+        gone = stored.where("fingerprint is not null").select(*KEY, merge.BUCKET_COL).join(current.select(*KEY), KEY, "left_anti")
         dirty = changed.unionByName(gone)
     # Checkpointed: the chunks below rewrite the table this set was read from.
     dirty = cut_lineage(dirty.distinct())
@@ -106,7 +106,10 @@ def _refresh_chunk(spark, scored, current, todo, chunk, table, staging) -> int:
         feats = _with_partitions(feats.withColumn("year", F.col("year").cast("int"))).join(live.select(*KEY, *STATE), KEY)
 
         def build():
-            fresh = feats.select(*sorted(feats.columns))
+            # A filing that lost all its sentences leaves a row without features,
+            # so that its partition is rewritten even if nothing else is in it.
+            gone = _with_partitions(todo.join(current.select(*KEY), KEY, "left_anti"))
+            fresh = feats.unionByName(gone, allowMissingColumns=True).select(*sorted(feats.columns))
             if stored is None:
                 return fresh
             keep = stored.join(F.broadcast(chunk), list(PARTITIONS), "left_semi").join(todo, KEY, "left_anti")
@@ -120,5 +123,5 @@ def _refresh_chunk(spark, scored, current, todo, chunk, table, staging) -> int:
 
 def read_feature_table(spark: SparkSession, table: str) -> DataFrame:
     """The stored features in the columns of the batch feature job."""
-    t = spark.read.parquet(table)
+    t = spark.read.parquet(table).where("fingerprint is not null")
     return t.select("ticker", F.col("year").cast("smallint").alias("year"), *ft.TEXT_FEATURES)

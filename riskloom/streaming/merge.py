@@ -43,15 +43,13 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 
 def read_partitions(spark: SparkSession, target: str, schema, touched: DataFrame, partition_by) -> DataFrame | None:
-    """The stored rows of the partitions listed in ``touched`` (NULL when the
-    table does not exist yet).  The semi-join on partition columns lets
+    """The stored rows of the partitions listed in ``touched``, or None if the
+    table does not exist yet.  Any error in reading it stops the batch, which
+    would otherwise replace rows that it could not see.  The semi-join on partition columns lets
     dynamic partition pruning skip every other partition."""
-    if not exists(spark, f"{target}/_SUCCESS") and not exists(spark, target):
-        return None
-    try:
-        stored = spark.read.schema(schema).parquet(target)
-    except Exception:  # an empty folder has nothing to read
+    if not exists(spark, target):
         return None
+    stored = spark.read.schema(schema).parquet(target)
     return stored.join(F.broadcast(touched.select(*partition_by).distinct()), list(partition_by), "left_semi")
 
 
@@ -59,14 +57,16 @@ def staged_overwrite(spark: SparkSession, build, target: str, staging_root: str,
                      partition_by) -> None:
     """Replace the partitions present in ``build()`` with its rows.
 
-    ``build`` is called only when no finished stage for ``run_key`` exists.
+    Rows are computed only when no finished stage for ``run_key`` exists.  A
+    batch without rows leaves the table as it is.
     """
     stage = f"{staging_root}/{run_key}"
     made_here = False
+    rows = build()
     if not exists(spark, f"{stage}/_SUCCESS"):
-        build().write.mode("overwrite").partitionBy(*partition_by).parquet(stage)
+        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(stage)
         made_here = True
-    staged = spark.read.parquet(stage)
+    staged = spark.read.schema(rows.schema).parquet(stage)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

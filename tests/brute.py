@@ -1,7 +1,6 @@
 """Plain-Python restatements of the text rules, used as independent oracles."""
 
 import hashlib
-import re
 
 LEXICON = {
     "adverse", "breach", "competitive", "compliance", "cybersecurity", "debt", "decline",
@@ -12,28 +11,50 @@ LEXICON = {
 UNCERTAIN = ("could", "may", "might", "potential", "uncertain", "adverse")
 
 
+PHRASE = "table of contents"
+DELETED = {*range(9), 11, 12, *range(14, 32), 127}
+
+
 def clean(text):
-    t = re.sub(r"\s+", " ", text or "").strip()
-    t = re.sub(r"table of contents", "", t, flags=re.IGNORECASE)
-    return re.sub(r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f]", "", t)
+    """Words joined by single spaces, then without the phrase and control characters."""
+    line = " ".join((text or "").split())
+    kept, i = [], 0
+    while i < len(line):
+        if line[i : i + len(PHRASE)].lower() == PHRASE:
+            i += len(PHRASE)
+        else:
+            kept.append(line[i])
+            i += 1
+    return "".join(ch for ch in kept if ord(ch) not in DELETED)
 
 
 def split(text):
-    para = clean(text).strip()
-    if len(para) <= 50:
-        return []
-    parts = [p.strip() for p in re.split(r"(?<=[.!?])\s+", para)]
-    return [p for p in parts if len(p) > 10]
+    """Sentences end at a space after a full stop, exclamation or question mark."""
+    line, found, current = clean(text).strip(), [], ""
+    if len(line) > 50:
+        for ch in line + " ":
+            if ch == " " and current[-1:] in (".", "!", "?"):
+                found.append(current.strip())
+                current = ""
+            else:
+                current += ch
+        found.append(current.strip())
+    return [sentence for sentence in found if len(sentence) > 10]
+
+
+def whole_words(text):
+    """Runs of letters, digits and underscores."""
+    return {w for w in "".join(ch if ch.isalnum() or ch == "_" else " " for ch in text).split()}
 
 
-def sentence_row(s):
-    low = s.lower()
+def sentence_row(sentence):
+    folded = sentence.lower()
     return {
-        "sentence": s,
-        "word_count": len(s.split()),
-        "contains_risk": "risk" in low,
-        "contains_uncertainty": any(t in low for t in UNCERTAIN),
-        "risk_keywords": sorted(set(re.findall(r"\w+", low)) & LEXICON),
+        "sentence": sentence,
+        "word_count": sum(1 for token in sentence.split(" ") if token),
+        "contains_risk": folded.find("risk") >= 0,
+        "contains_uncertainty": max(folded.find(term) for term in UNCERTAIN) >= 0,
+        "risk_keywords": sorted(word for word in LEXICON if word in whole_words(folded)),
     }
 
 
