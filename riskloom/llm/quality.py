@@ -109,7 +109,8 @@ def log_gamma(x: Column) -> Column:
     for i in range(8):
         shift = shift + F.log(x + i)
     y = x + 8
-    return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - shift
+    rest = 1 / (12 * y) - 1 / (360 * F.pow(y, F.lit(3))) + 1 / (1260 * F.pow(y, F.lit(5))) - 1 / (1680 * F.pow(y, F.lit(7)))
+    return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + rest - shift
 
 
 def binomial_tail(k: Column, n: Column, p: float) -> Column:
