@@ -14,7 +14,6 @@ check.
 from __future__ import annotations
 
 import math
-import datetime as _dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -8,7 +8,6 @@ window reaches into a test year are purged.
 
 from __future__ import annotations
 
-import math
 import sys
 
 import numpy as np
