@@ -189,12 +189,13 @@ def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str, max_loss: floa
 
 
 def filter_rules(docs: DataFrame, labels: DataFrame, stratum: str, max_loss: float = 0.04, level: float = 0.05) -> DataFrame:
-    """The rows of ``docs`` that ``apply_rules`` would keep, with their texts.
+    """The rows of ``docs`` that ``apply_rules`` would keep, with all their columns.
 
-    Texts are measured again rather than joined to their verdicts, which would
-    move all of them between machines.
+    Rows are stored in the checkpoint folder with their measures.  Filtering
+    them before would have the measures computed anew for each condition.
     """
     graded = labels.where("quality is not null").select("doc_id", "quality")
-    measured = base_counts(docs.select("doc_id", "text", stratum)).drop("text")
-    cutoffs = cut_lineage(controlled_cutoffs(measured.join(graded, "doc_id"), stratum, max_loss, level))
-    return judge(base_counts(docs), cutoffs, stratum).where("kept").select(*docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text", stratum)
+    measured = cut_lineage(base_counts(whole).drop("text"))
+    cutoffs = controlled_cutoffs(measured.join(graded, "doc_id"), stratum, max_loss, level)
+    return judge(measured, cutoffs, stratum).where("kept").select("_row.*")
