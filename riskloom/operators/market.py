@@ -275,17 +275,17 @@ def price_quality_report(raw: DataFrame, index: DataFrame) -> DataFrame:
         F.count_if(F.col("_on").isNull()).alias("off_calendar"),
         F.count_if(F.col("_on").isNotNull()).alias("_on_days"),
     )
-    # calendar days in [first, last]: C(last) - C(first - 1) with C(x) = #days <= x
-    ranks = cal.select("date", F.row_number().over(Window.orderBy("date")).alias("_c"))
-    bnd = base.select("ticker", F.col("_last").alias("_d"), F.lit(1).alias("_s")).unionByName(
-        base.select("ticker", F.date_sub("_first", 1).alias("_d"), F.lit(-1).alias("_s"))
+    # Trading days in [first, last]: those up to last, less those before first.
+    # The running count has one row per date, whatever the number of tickers.
+    reach = base.agg(F.date_sub(F.min("_first"), 1).alias("a"), F.max("_last").alias("b")).where("a is not null")
+    dates = reach.select(F.explode(F.sequence("a", "b")).alias("date")).join(calb, "date", "left")
+    upto = dates.select("date", F.count("_on").over(Window.orderBy("date")).alias("_c"))
+    span = (
+        base.select("ticker", "_last", F.date_sub("_first", 1).alias("_before"))
+        .join(upto.toDF("_last", "_c_last"), "_last")
+        .join(upto.toDF("_before", "_c_before"), "_before")
+        .select("ticker", (F.col("_c_last") - F.col("_c_before")).alias("_span"))
     )
-    ev = bnd.select("ticker", "_d", "_s", F.lit(None).cast("int").alias("_c")).unionByName(
-        ranks.select(F.lit(None).cast("string").alias("ticker"), F.col("date").alias("_d"), F.lit(0).alias("_s"), "_c")
-    )
-    wc = Window.orderBy("_d", F.col("_s") != 0).rowsBetween(Window.unboundedPreceding, 0)
-    counted = ev.select("ticker", "_s", F.coalesce(F.last("_c", ignorenulls=True).over(wc), F.lit(0)).alias("_cnt"))
-    span = counted.where(F.col("_s") != 0).groupBy("ticker").agg(F.sum(F.col("_s") * F.col("_cnt")).alias("_span"))
     out = base.join(keyed, "ticker").join(days, "ticker").join(span, "ticker", "left")
     return out.select(
         "ticker", "rows", (F.col("rows") - F.col("_distinct_rows")).cast("long").alias("repeated_rows"),

@@ -233,6 +233,35 @@ def walk_forward_folds(dataset: DataFrame, train: int = 5, test: int = 1, step:
     )
 
 
+def feature_drift(dataset: DataFrame, folds: DataFrame, features=TEXT_COLUMNS + MARKET_COLUMNS) -> DataFrame:
+    """Per fold and feature: how far test values have moved from training values.
+
+    ``distance`` is the greatest difference between the two cumulative
+    distributions (0 alike, 1 apart), NULL when a side has no values.  NaN
+    counts as NULL.  Equal values are counted together before they are ranked.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in features]))
+    long = folds.join(dataset, ["ticker", "year"]).select("fold", "role", cells.alias("c"))
+    values = long.groupBy("fold", F.col("c.feature").alias("feature"), F.when(~F.isnan("c.x"), F.col("c.x")).alias("x")).agg(
+        *[F.count_if(F.col("role") == r).alias(r) for r in ("train", "test")]
+    )
+    every = Window.partitionBy("fold", "feature")
+    upto = every.orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+
+    def share(role):
+        known = F.when(F.col("x").isNotNull(), F.col(role))
+        return F.try_divide(F.sum(known).over(upto), F.sum(known).over(every))
+
+    def null_share(role):
+        return F.try_divide(F.sum(F.when(F.col("x").isNull(), F.col(role)).otherwise(0)), F.sum(role))
+
+    return values.withColumn("gap", F.abs(share("train") - share("test"))).groupBy("fold", "feature").agg(
+        F.sum("train").alias("train_rows"), F.sum("test").alias("test_rows"),
+        null_share("train").alias("train_null_share"), null_share("test").alias("test_null_share"),
+        F.max("gap").alias("distance"),
+    )
+
+
 def _impute(df: DataFrame, train: DataFrame, cols):
     """Fill NULL features with means of the fold's training rows (0 when none)."""
     means = train.agg(*[F.avg(c).alias(c) for c in cols]).first()

@@ -77,16 +77,18 @@ def sentence_vectors(sentences: DataFrame, cache: DataFrame, model: str = ENCODE
     return attach_vectors(sentences, cache, model).select("sentence_uid", "vector", "cached", "dims")
 
 
-def vector_cache_misses(with_vectors: DataFrame) -> DataFrame:
+def vector_cache_misses(sentences: DataFrame, cache: DataFrame, model: str = ENCODER_MODEL) -> DataFrame:
     """Distinct sentence texts without a usable cached vector, with their number
-    of uses and first use by (year, ticker)."""
-    m = with_vectors.where(~F.col("cached"))
-    g = m.groupBy("text_sha256").agg(
-        F.first("sentence").alias("sentence"),
-        F.count(F.lit(1)).alias("uses"),
-        F.min(F.struct("year", "ticker")).alias("_first"),
-    )
-    return g.select(
+    of uses and first use by (year, ticker).
+
+    Sentences are reduced to distinct texts before they meet the cache, so a
+    text that many filings share counts as one row in the join.
+    """
+    texts = sentences.groupBy("sentence").agg(
+        F.count(F.lit(1)).alias("uses"), F.min(F.struct("year", "ticker")).alias("_first")
+    ).withColumn("text_sha256", tx.sha256_hex(F.col("sentence")))
+    usable = cache.where((F.col("model") == model) & usable_vector(F.col("vector")))
+    return texts.join(usable.select("text_sha256"), "text_sha256", "left_anti").select(
         "text_sha256", "sentence", "uses",
         F.col("_first.ticker").alias("first_ticker"), F.col("_first.year").cast("smallint").alias("first_year"),
     )

@@ -26,7 +26,7 @@ def sentence_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_cache_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sentence texts still needing an embedding."""
-    return vectors.vector_cache_misses(sentences_with_vectors(spark, data_dir))
+    return vectors.vector_cache_misses(disclosures.risk_sentences(spark, data_dir), Landed(spark, data_dir).vector_cache)
 
 
 def vector_cache_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

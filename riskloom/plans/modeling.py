@@ -100,6 +100,13 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.feature_importance(d, f)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fold and feature, how far test values have moved from training values,
+    to decide when to refit."""
+    d, f = _dataset_and_folds(spark, data_dir)
+    return md.feature_drift(d, f)
+
+
 def novelty_volatility_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, Spearman correlation of filing novelty and forward volatility."""
     return md.novelty_volatility_link(model_dataset_full(spark, data_dir))

@@ -43,3 +43,15 @@ def test_constant_benchmark_return_gives_null(spark):
     s = [50.0 + i * 0.3 for i in range(20)]
     _, bench, clean = _series(spark, b, s)
     assert all(r["beta_5d"] is None for r in mk.rolling_beta(clean, bench, window=5).collect())
+
+
+def test_price_defects_by_hand(spark):
+    day = lambda n: dt.date(2020, 1, n)
+    calendar = spark.createDataFrame([(day(n),) for n in (2, 3, 6, 7, 8)], "date date")
+    nan = float("nan")
+    # AAA: a repeated row, a revised day, a Saturday and two missing days; BBB: one bar
+    rows = [("AAA", day(2), 1.0, 5), ("AAA", day(2), 1.0, 5), ("AAA", day(4), nan, 5), ("AAA", day(7), 1.0, 0), ("AAA", day(7), 2.0, 5), (" bbb", day(8), None, 5)]
+    raw = spark.createDataFrame(rows, "ticker string, date date, close double, volume long")
+    got = {r["ticker"]: tuple(r)[1:] for r in mk.price_quality_report(raw, calendar).collect()}
+    # rows, repeated_rows, revised_keys, nan_close, zero_volume, off_calendar, missing_days
+    assert got == {"AAA": (5, 1, 1, 1, 1, 1, 2), "BBB": (1, 0, 0, 1, 0, 0, 0)}

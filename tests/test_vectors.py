@@ -1,6 +1,7 @@
 import datetime as dt
 
-from riskloom.operators.vectors import dimension_report
+from riskloom.functions import text as tx
+from riskloom.operators.vectors import dimension_report, vector_cache_misses
 
 
 def test_dimension_report_by_hand(spark):
@@ -26,3 +27,13 @@ def test_dimension_report_by_hand(spark):
         ("m1", 0): (1, 1, 0, 0, 1, t),
         ("m1", 3): (1, 1, 0, 0, 1, t),
     }
+
+
+def test_misses_count_every_use_of_a_text(spark):
+    # made-up sentences: one cached, one with only unusable vectors, one cached by another model
+    rows = [("Known.", "AAA", 2019), ("Broken.", "BBB", 2020), ("Broken.", "CCC", 2018), ("Broken.", "AAA", 2020), ("Other.", "BBB", 2021)]
+    sentences = spark.createDataFrame(rows, "sentence string, ticker string, year smallint")
+    cached = [("Known.", "m2", [1.0]), ("Known.", "m2", [0.5]), ("Broken.", "m2", [float("nan")]), ("Broken.", "m2", None), ("Other.", "m1", [1.0])]
+    cache = spark.createDataFrame(cached, "text string, model string, vector array<float>").withColumn("text_sha256", tx.sha256_hex("text"))
+    got = vector_cache_misses(sentences, cache, "m2").drop("text_sha256").collect()
+    assert sorted(map(tuple, got)) == [("Broken.", 3, "CCC", 2018), ("Other.", 1, "BBB", 2021)]
