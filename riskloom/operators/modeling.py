@@ -163,6 +163,74 @@ def residual_alpha(returns: DataFrame, factors: DataFrame, model: str = "ff3",
     return out.withColumn("alpha_30d", F.when(~F.isnan("alpha_30d"), F.col("alpha_30d")))
 
 
+#: Risk factors by model; the smaller models use the first ones of the largest.
+FILING_MODELS = {"CAPM": 1, "FamaFrench3": 3, "FamaFrench5": 5}
+RISK_FACTORS = FACTOR_SETS["ff5"]
+
+
+def factor_loadings(returns: DataFrame, filings: DataFrame, window: int = mk.TRADING_DAYS) -> DataFrame:
+    """Per filing and model, the least-squares loadings known at the anchor date.
+
+    ``returns`` has ticker, Date, excess and the risk factors, without NULLs;
+    ``filings`` has ticker, year and anchor_date.  Columns: ticker, year, model,
+    loadings (NULL with under ``window`` dates or without a unique solution).
+    A ticker's history is bounded by the calendar, and so is each task's group.
+    """
+
+    def solve(history: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        history = history.sort_values("day")
+        day, y = history["day"].to_numpy(), history["excess"].to_numpy()
+        x = np.column_stack([np.ones(len(history)), history[list(RISK_FACTORS)].to_numpy()])
+        out = []
+        for f in asked.itertuples():
+            stop = int(np.searchsorted(day, f.day, side="right"))
+            for model, k in FILING_MODELS.items():
+                found = None
+                if stop >= window:
+                    coef, _, rank, _ = np.linalg.lstsq(x[stop - window:stop, :k + 1], y[stop - window:stop], rcond=None)
+                    found = coef[1:].tolist() if rank == k + 1 else None
+                out.append((f.ticker, f.year, model, found))
+        return pd.DataFrame(out, columns=["ticker", "year", "model", "loadings"])
+
+    r = returns.select("ticker", F.unix_date("Date").alias("day"), "excess", *RISK_FACTORS)
+    f = filings.select("ticker", "year", F.unix_date("anchor_date").alias("day"))
+    r = r.join(f.select("ticker").distinct(), "ticker", "left_semi")
+    return r.groupBy("ticker").cogroup(f.groupBy("ticker")).applyInPandas(
+        solve, "ticker string, year int, model string, loadings array<double>")
+
+
+def filing_residual_alpha(aligned: DataFrame, clean: DataFrame, factors: DataFrame, window: int = mk.TRADING_DAYS) -> DataFrame:
+    """The 30-day return after each filing that trailing factor loadings don't explain.
+
+    One row per filing with an anchor date and model.  The residual is the
+    forward return, less the risk-free return and each loading times its
+    factor's return, all compounded over the factor rows of the target window.
+    It is NULL if any part is unknown.  Factor rows with an unknown value don't
+    count; of rows that repeat a date, the one with the greatest values does.
+    """
+    names = ["RF", *RISK_FACTORS]
+    days = factors.dropna(subset=names).groupBy("Date").agg(F.max(F.struct(*names)).alias("f")).select("Date", "f.*")
+    days = broadcast_if_small(days, mk.CALENDAR_ROWS_MAX)
+    filings = aligned.where(F.col("anchor_date").isNotNull()).select("ticker", F.col("year").cast("int").alias("year"), "anchor_date", "target_start_date")
+    returns = mk.daily_returns(clean).where(F.col("daily_return").isNotNull()).join(days, "Date")
+    loadings = factor_loadings(returns.withColumn("excess", F.col("daily_return") - F.col("RF")), filings, window)
+
+    targets = mk.forward_targets(clean).select("ticker", F.col("Date").alias("target_start_date"), "forward_return_30d", "window_end_date")
+    ahead = filings.join(targets, ["ticker", "target_start_date"]).where("window_end_date is not null")
+    each = ahead.select("ticker", "year", "forward_return_30d", F.explode(F.sequence(F.date_add("target_start_date", 1), "window_end_date")).alias("Date"))
+    grown = each.join(days, "Date").groupBy("ticker", "year").agg(
+        F.first("forward_return_30d").alias("total"), *[(F.product(F.col(c) + 1.0) - 1.0).alias(c) for c in names]
+    )
+    terms = grown.select("ticker", "year", (F.col("total") - F.col("RF")).alias("excess"), F.array(*RISK_FACTORS).alias("factors"))
+    parts = F.zip_with("loadings", F.slice("factors", 1, F.size("loadings")), lambda a, b: a * b)
+    explained = F.aggregate(parts, F.lit(0.0), lambda a, b: a + b)
+    known = F.col("loadings").isNotNull() & F.col("factors").isNotNull()
+    return filings.join(loadings, ["ticker", "year"]).join(terms, ["ticker", "year"], "left").select(
+        "ticker", "year", "model", "anchor_date", F.get("loadings", F.lit(0)).alias("market_loading"),
+        F.when(known, F.col("excess") - explained).alias("residual_alpha_30d"),
+    )
+
+
 def model_dataset(features_raw: DataFrame, aligned: DataFrame, companies: DataFrame, vol: DataFrame,
                   beta: DataFrame, mom: DataFrame, fwd: DataFrame, keep_window_end: bool = False) -> DataFrame:
     """One modelling row per filing feature row: text features (NULL kept),

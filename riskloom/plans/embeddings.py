@@ -9,6 +9,7 @@ from riskloom.operators import features as ft
 from riskloom.operators import novelty as nv
 from riskloom.operators import sentiment, vectors
 from riskloom.plans import disclosures
+from riskloom.session import cut_lineage
 from riskloom.sources import sinks
 from riskloom.sources.landed import Landed
 
@@ -61,7 +62,7 @@ def previous_filing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sentence: how new it is against the company's previous filing."""
-    return nv.sentence_novelty(sentences_with_vectors(spark, data_dir))
+    return nv.sentence_novelty(cut_lineage(sentences_with_vectors(spark, data_dir)))
 
 
 def novelty_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -93,7 +94,8 @@ def text_features_from(spark: SparkSession, data_dir: str, with_vectors: DataFra
 
 
 def _features(spark: SparkSession, data_dir: str, fill: bool) -> DataFrame:
-    return text_features_from(spark, data_dir, sentences_with_vectors(spark, data_dir), fill)
+    # Tone, volume and both sides of the novelty comparison read the sentences.
+    return text_features_from(spark, data_dir, cut_lineage(sentences_with_vectors(spark, data_dir)), fill)
 
 
 def filing_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,14 +118,14 @@ def write_filing_text_features(spark: SparkSession, data_dir: str, out_dir: str)
 def novelty_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average filing novelty by sector and year over filings with a predecessor."""
     t = Landed(spark, data_dir)
-    raw = filing_text_features_raw(spark, data_dir)
+    raw = cut_lineage(filing_text_features_raw(spark, data_dir))
     return ft.novelty_by_sector(raw, nv.previous_filing(raw.select("ticker", "year")), t.companies)
 
 
 def sector_peer_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filing's novelty against the mean of its sector's other filings that year."""
     t = Landed(spark, data_dir)
-    raw = filing_text_features_raw(spark, data_dir)
+    raw = cut_lineage(filing_text_features_raw(spark, data_dir))
     return ft.sector_peer_novelty(raw, nv.previous_filing(raw.select("ticker", "year")), t.companies)
 
 

@@ -51,6 +51,13 @@ def residual_alpha(spark: SparkSession, data_dir: str, model: str = "ff3") -> Da
     return md.residual_alpha(mk.daily_returns(clean), market.factor_returns(spark, data_dir), model)
 
 
+def filing_residual_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per filing and factor model, the 30-day return that its loadings don't explain."""
+    # The alignment and the merged prices are each read more than once.
+    return md.filing_residual_alpha(cut_lineage(align_filings(spark, data_dir)), cut_lineage(market.clean_prices(spark, data_dir)),
+                                    market.factor_returns(spark, data_dir))
+
+
 def model_dataset_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling rows plus the target window end date used for purging.
 

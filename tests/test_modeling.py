@@ -1,6 +1,9 @@
-"""Drift of model features on small built rows against a plain search."""
+"""Drift of model features and filing residuals on small built rows."""
 
+import datetime as dt
+import math
 import random
+import statistics
 
 import pytest
 
@@ -29,3 +32,43 @@ def test_drift_equals_a_search_over_all_values(spark):
             assert r["distance"] == pytest.approx(max(abs(share("train", x) - share("test", x)) for vs in known.values() for x in vs))
         else:
             assert r["distance"] is None
+
+
+def test_filing_residuals_remove_what_the_factors_explain(spark):
+    # made-up returns: 0.5 x market + 0.2 x size + a drift of 0.001 a day
+    rng, window = random.Random(7), 20
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(60)]
+    factor = {d: [rng.uniform(-0.02, 0.02) for _ in range(5)] + [0.0001] for d in days}
+    price, prices = 100.0, []
+    for d in days:
+        mkt, smb, *_, rf = factor[d]
+        price *= 1 + rf + 0.5 * mkt + 0.2 * smb + 0.001
+        prices.append(("AAA", d, price))
+    # One filing with enough history, one with too little, one without a full target window, one without an anchor.
+    at = {2020: 25, 2019: 10, 2021: 40}
+    filings = [("AAA", y, days[i], days[i + 1]) for y, i in at.items()] + [("AAA", 2018, None, None), ("BBB", 2020, days[25], days[26])]
+    got = modeling.filing_residual_alpha(
+        spark.createDataFrame(filings, "ticker string, year int, anchor_date date, target_start_date date"),
+        spark.createDataFrame(prices, "ticker string, Date date, Adj_Close double"),
+        spark.createDataFrame([(d, *f) for d, f in factor.items()], "Date date, Mkt_RF double, SMB double, HML double, RMW double, CMA double, RF double"),
+        window,
+    ).collect()
+    rows = {(r["ticker"], r["year"], r["model"]): r for r in got}
+    assert len(got) == len(rows) == 12
+
+    ahead = days[27:57]
+    grown = [math.prod(1 + factor[d][k] for d in ahead) - 1 for k in range(6)]
+    total = prices[56][2] / prices[26][2] - 1
+    for model in ("FamaFrench3", "FamaFrench5"):
+        r = rows["AAA", 2020, model]
+        assert r["market_loading"] == pytest.approx(0.5)
+        assert r["residual_alpha_30d"] == pytest.approx(total - grown[5] - 0.5 * grown[0] - 0.2 * grown[1])
+    x = [factor[d][0] for d in days[6:26]]
+    y = [0.5 * factor[d][0] + 0.2 * factor[d][1] for d in days[6:26]]
+    slope = statistics.linear_regression(x, y).slope
+    assert rows["AAA", 2020, "CAPM"]["market_loading"] == pytest.approx(slope)
+    assert rows["AAA", 2020, "CAPM"]["residual_alpha_30d"] == pytest.approx(total - grown[5] - slope * grown[0])
+    assert rows["AAA", 2019, "CAPM"]["market_loading"] is None
+    assert rows["AAA", 2021, "CAPM"]["market_loading"] is not None
+    for key in (("AAA", 2019), ("AAA", 2021), ("BBB", 2020)):
+        assert rows[(*key, "CAPM")]["residual_alpha_30d"] is None

@@ -1,7 +1,7 @@
 import pytest
 
 from tests.compare import duck, rows_equal
-from riskloom.plans import catalog, disclosures, embeddings, market, modeling
+from riskloom.plans import catalog, disclosures, embeddings, market, modeling, revisions
 
 CASES = [
     ("risk_sentences", disclosures.risk_sentences, disclosures.RISK_SENTENCES_SQL),
@@ -31,6 +31,7 @@ CASES = [
     ("filing_text_features", embeddings.filing_text_features, embeddings.FILING_TEXT_FEATURES_SQL),
     ("novelty_by_sector", embeddings.novelty_by_sector, embeddings.NOVELTY_BY_SECTOR_SQL),
     ("sector_peer_novelty", embeddings.sector_peer_novelty, embeddings.SECTOR_PEER_NOVELTY_SQL),
+    ("filing_redline", revisions.filing_redline, revisions.FILING_REDLINE_SQL),
     ("clean_prices", market.clean_prices, market.CLEAN_PRICES_SQL),
     ("benchmark_series", market.benchmark_series, market.BENCHMARK_SERIES_SQL),
     ("risk_free_rate", market.risk_free_rate, market.RISK_FREE_RATE_SQL),
