@@ -66,7 +66,8 @@ def model_dataset_full(spark: SparkSession, data_dir: str) -> DataFrame:
     long.
     """
     t = Landed(spark, data_dir)
-    clean = market.clean_prices(spark, data_dir)
+    # Every market feature reads the merged prices.
+    clean = cut_lineage(market.clean_prices(spark, data_dir))
     bench = market.benchmark_series(spark, data_dir)
     return cut_lineage(md.model_dataset(
         embeddings.filing_text_features_raw(spark, data_dir), align_filings(spark, data_dir), t.companies,
