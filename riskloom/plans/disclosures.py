@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import text as tx
 from riskloom.operators import sections, sentences as sn, sentiment, stats
+from riskloom.session import work_dir
 from riskloom.sources import sinks
 from riskloom.sources.landed import Landed
 
@@ -38,6 +39,19 @@ def write_risk_sentences(spark: SparkSession, data_dir: str, out_dir: str) -> Da
     return sents
 
 
+def filing_text_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every filing's uncleaned text, one file each, and read the files back.
+
+    The archive is a new folder below the shared checkpoint folder.
+    """
+    path = work_dir(spark, "raw_text")
+    texts = filing_texts(spark, data_dir)
+    if texts.isEmpty():
+        return spark.createDataFrame([], "ticker string, year int, file_name string, text string")
+    sinks.archive_section_text(texts, path)
+    return sinks.read_section_archive(spark, path)
+
+
 def sentence_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (ticker, year, keyword): sentences containing the keyword as a whole word."""
     return sn.sentence_keyword_counts(risk_sentences(spark, data_dir))

@@ -6,10 +6,22 @@ replaces exactly the partitions present in its input and leaves the others.
 
 from __future__ import annotations
 
+import sys
+import uuid
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.sentences import SENTENCE_SCHEMA
+from riskloom.session import ship_by_value
+
+ship_by_value(sys.modules[__name__])
+
+ARCHIVE_SUFFIX = "_10K_risk_factors_raw.txt"
 
 
 def _dynamic(writer):
@@ -50,21 +62,48 @@ def read_sentences(spark: SparkSession, path: str, tickers=None, years=None, col
     return df
 
 
-def archive_section_text(filing_text: DataFrame, path: str, text_col: str = "body") -> bool:
-    """Archive each filing's uncleaned section text, one text file per ticker-year."""
-    if filing_text.isEmpty():
-        return False
-    out = filing_text.select("ticker", "year", F.col(text_col).alias("value")).repartition("ticker", "year")
-    _dynamic(out.write).partitionBy("ticker", "year").text(path)
-    return True
+def archive_name(ticker: str, year: int) -> str:
+    """The name of a filing's text file.  Characters of the ticker that a file
+    name can't hold or begin with are percent-encoded."""
+    name = quote(ticker or " ", safe="")
+    if name[0] in "._":
+        name = f"%{ord(name[0]):02X}{name[1:]}"
+    return f"{name}_{year}{ARCHIVE_SUFFIX}"
+
+
+def archive_section_text(filing_text: DataFrame, path: str, text_col: str = "body") -> None:
+    """Archive each filing's uncleaned section text as one UTF-8 file in ``path``.
+
+    ``filing_text`` has one row per ticker and year.  Tasks write the files; each
+    takes its final name once it is whole, in place of an older text of the same
+    filing.  Files of other filings stay.  ``path`` is a folder or URI that the
+    executors share.
+    """
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = fs.FileSystem.from_uri(path)
+        files.create_dir(root)
+        for batch in batches:
+            for ticker, year, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                name = archive_name(ticker, year)
+                part = f"{root}/.{uuid.uuid4().hex}"
+                with files.open_output_stream(part, compression=None) as out:
+                    out.write(text.encode())
+                files.move(part, f"{root}/{name}")
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows], pa.int64())], ["stored"])
+
+    rows = filing_text.select("ticker", "year", F.col(text_col).alias("text")).where("text is not null")
+    rows.mapInArrow(store, "stored long").agg(F.sum("stored")).collect()
 
 
 def read_section_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Archived section texts as (ticker, year, text), one row per file."""
-    df = spark.read.text(path, wholetext=True)
-    # The text writer ends each file with a line feed that isn't part of the text.
-    text = F.expr("substring(value, 1, length(value) - 1)")
-    return df.select("ticker", F.col("year").cast("int"), text.alias("text"))
+    """Archived section texts: ticker, year, file_name and text, one row per file."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{ARCHIVE_SUFFIX}").load(path)
+    name = F.element_at(F.split("path", "/"), -1)
+    part = lambda k: F.regexp_extract("file_name", rf"^(.*)_(-?\d+){ARCHIVE_SUFFIX}$", k)
+    return files.select(name.alias("file_name"), F.decode("content", "UTF-8").alias("text")).select(
+        F.trim(F.url_decode(part(1))).alias("ticker"), part(2).cast("int").alias("year"), "file_name", "text"
+    )
 
 
 def write_trend_report(report: DataFrame, path: str) -> None:

@@ -1,11 +1,13 @@
 """Stored tables and reports survive reruns, empty batches and vanished filings."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import market, modeling
+from riskloom.plans import disclosures
 from riskloom.sources import sinks
 from riskloom.sources.landed import SCHEMAS, Landed
 from riskloom.streaming import features, prices
@@ -45,9 +47,23 @@ def test_a_filing_without_sentences_leaves_the_feature_table(spark, data_root, s
 
 
 def test_archived_texts_come_back_whole(spark, scratch):
-    text = "one\ntwo\n\nthree"
-    sinks.archive_section_text(spark.createDataFrame([("AAA", 2020, text)], "ticker string, year int, body string"), scratch)
-    assert [tuple(r) for r in sinks.read_section_archive(spark, scratch).collect()] == [("AAA", 2020, text)]
+    # made-up texts with every kind of line break, control characters and outer white space
+    first = [("AAA", 2020, " one\r\ntwo\rthree\n\n"), ("AAA", 2021, "\x00\ufeffé\u2028\x85\t"), ("BRK/B", 2020, "no break"), ("_A +%", 2020, "\ufefffirst"), (".", 2020, "x"), ("", 2020, "y")]
+    kind = "ticker string, year int, body string"
+    read = lambda: {(r["ticker"], r["year"]): r["text"] for r in sinks.read_section_archive(spark, scratch).collect()}
+    for _ in range(2):
+        sinks.archive_section_text(spark.createDataFrame(first, kind), scratch)
+        assert read() == {(t, y): text for t, y, text in first}
+    sinks.archive_section_text(spark.createDataFrame([("AAA", 2020, "later")], kind), f"file:{scratch}")
+    assert read() == {(t, y): text for t, y, text in first} | {("AAA", 2020): "later"}
+    assert "AAA_2020_10K_risk_factors_raw.txt" in os.listdir(scratch)
+
+
+def test_every_filing_is_archived(spark, odd):
+    expected = {(r["ticker"], r["year"]): r["body"] for r in disclosures.filing_texts(spark, odd).collect()}
+    got = disclosures.filing_text_archive(spark, odd).collect()
+    assert len(got) == len(expected) > 0
+    assert {(r["ticker"], r["year"]): r["text"] for r in got} == expected
 
 
 def test_reports_of_other_companies_stay(spark, scratch):
