@@ -2,10 +2,9 @@
 
 Fixed rules reject texts that are too short or that repeat themselves.  Beyond
 them, cutoffs on measures such as the share of symbols are chosen from labelled
-texts: in each stratum the strictest cutoff is taken for which an exact
-binomial test shows that at most a small share of good texts would be lost.
-The level of the test is shared among all cutoffs tried, so that the guarantee
-holds for all strata and measures at once.
+texts: in each stratum only cutoffs are taken for which an exact binomial test
+shows that all of them together lose at most a small share of good texts.  The
+level of the tests is shared so that the guarantee holds for all strata at once.
 
 Everything here is built of DataFrame functions.
 """
@@ -133,26 +132,58 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 
 
 def controlled_cutoffs(labelled: DataFrame, stratum: str, max_loss: float = 0.04, level: float = 0.05) -> DataFrame:
-    """The strictest safe cutoff of each measure in each stratum.
-
-    ``labelled`` has the measures, ``stratum`` and quality (1 for good).  A text
-    is rejected if a measure exceeds its cutoff.  Each measure may cost an equal
-    part of ``max_loss``, the share of good texts that all may cost together.  A
-    cutoff is safe if, were it to reject over that part, losses as few as those
-    seen would have a probability of at most ``level`` divided by the number of
-    all cutoffs tried.  Strata and measures without a safe cutoff have no row.
+    """A safe cutoff of each measure in each stratum, where there is one.
+
+    ``labelled`` has the counts and measures, ``stratum`` and quality (1 for good).
+    A text is rejected if a measure exceeds its cutoff; those that the base rules
+    reject anyway aren't lost to cutoffs.  Measures are added in their
+    fixed order, and what is tested is the share of good texts lost to all cutoffs
+    so far: were it over ``max_loss``, losses as few as those seen would have a
+    probability of at most the test's level.  Of the safe cutoffs the one with
+    the fewest wrong verdicts on labelled texts is taken, of equals the strictest.
+
+    A stricter cutoff never loses less.  So for given cutoffs of the measures
+    before, an unsafe one can only pass if the most lenient unsafe one does, and
+    each such choice counts as one test.  ``level`` is shared equally among strata
+    and measures, and then among the choices that can come before a measure.
     """
-    good = labelled.where("quality = 1")
-    losses = [F.count_if(F.col(m) > c).alias(f"{m}_{i}") for m in MEASURES for i, c in enumerate(CUTOFFS)]
-    counts = good.groupBy(F.col(stratum).alias("stratum")).agg(F.count("*").alias("n"), *losses)
-    tried = F.explode(F.array(*(F.struct(F.lit(m).alias("measure"), F.lit(c).alias("cutoff"), F.col(f"{m}_{i}").alias("lost")) for m in MEASURES for i, c in enumerate(CUTOFFS))))
+    over = [F.when(base_failed(), 0).otherwise(sum((F.col(m) > c).cast("int") for c in CUTOFFS)).alias(f"_{m}") for m in MEASURES]
+    graded = labelled.select(F.col(stratum).alias("stratum"), (F.col("quality") == 1).alias("good"), *over)
+    # At most (cutoffs + 1) ^ measures rows for each stratum.
+    alike = graded.groupBy("stratum", *(f"_{m}" for m in MEASURES)).agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    row = F.struct(F.array(*(f"_{m}" for m in MEASURES)).alias("over"), "good", "bad")
+    counts = alike.groupBy("stratum").agg(F.sum("good").alias("n"), F.collect_list(row).alias("rows")).where("n > 0")
     # One row for each stratum: the window over all of them is small.
-    strata = F.count("*").over(Window.partitionBy(F.lit(1))).alias("strata")
-    rows = counts.select("stratum", "n", strata, tried.alias("t")).select("stratum", "n", "strata", "t.*")
-    share = max_loss / len(MEASURES)
-    chance = F.when(F.col("lost") <= F.col("n") * share, binomial_tail(F.col("lost"), F.col("n"), share)).otherwise(1.0)
-    safe = rows.where(chance <= level / (F.col("strata") * len(MEASURES) * len(CUTOFFS)))
-    return safe.groupBy("stratum", "measure").agg(F.min("cutoff").alias("cutoff"))
+    counts = counts.withColumn("strata", F.count("*").over(Window.partitionBy(F.lit(1))))
+    n = F.col("n")
+
+    def total(rows: Column, name: str) -> Column:
+        return F.aggregate(rows, F.lit(0).cast("long"), lambda a, x: a + x[name])
+
+    def add(state: Column, k: Column) -> Column:
+        share = level / (F.col("strata") * len(MEASURES) * F.pow(F.lit(len(CUTOFFS) + 1.0), k))
+
+        def outcome(i: Column) -> Column:
+            left = F.filter(state["left"], lambda x: F.get(x["over"], k) <= i)
+            return bound(left, lambda r: F.struct((n - total(r, "good")).alias("lost"), total(r, "bad").alias("missed"), i.alias("i")))
+
+        def safe(t: Column) -> Column:
+            return F.when(t["lost"] <= n * max_loss, binomial_tail(t["lost"], n, max_loss)).otherwise(1.0) <= share
+
+        tried = F.filter(F.transform(F.sequence(F.lit(0), F.lit(len(CUTOFFS) - 1)), outcome), safe)
+        best = F.array_min(F.transform(tried, lambda t: F.struct((t["lost"] + t["missed"]).alias("wrong"), t["i"].alias("i"))))["i"]
+        return bound(
+            best,
+            lambda b: F.struct(
+                F.filter(state["left"], lambda x: b.isNull() | (F.get(x["over"], k) <= b)).alias("left"),
+                F.concat(state["chosen"], F.array(b)).alias("chosen"),
+            ),
+        )
+
+    start = F.struct(F.col("rows").alias("left"), F.array().cast("array<int>").alias("chosen"))
+    chosen = F.aggregate(F.sequence(F.lit(0), F.lit(len(MEASURES) - 1)), start, add, lambda s: s["chosen"])
+    found = counts.select("stratum", F.posexplode(chosen).alias("k", "i")).where("i is not null")
+    return found.select("stratum", F.get(F.array(*map(F.lit, MEASURES)), "k").alias("measure"), F.get(F.array(*map(F.lit, CUTOFFS)), "i").alias("cutoff"))
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
