@@ -1,6 +1,9 @@
-"""Document fingerprints that tell which paragraphs two versions differ in.
+"""Document fingerprints that tell which passages two versions differ in.
 
-A fingerprint is an invertible Bloom lookup table: every distinct paragraph adds
+A passage is a short line, or a piece of a long one that ends with a sentence
+where it can, so that an edit changes only the pieces around it.
+
+A fingerprint is an invertible Bloom lookup table: every distinct passage adds
 its digest to one cell in each of three parts.  A cell keeps the number of its
 digests, their exclusive or, and that of their checksums.  Subtracting two tables
 cancels what both texts share; cells left with a single digest give it away, and
@@ -21,12 +24,14 @@ PARTS = 3
 #: Cells in each part of the fingerprint, and of the larger tables tried after it.
 CELLS = 8
 LARGER = tuple(CELLS * 4**k for k in range(10))
+#: A passage ends with a sentence or its line, and after 96 characters at the latest.
+PASSAGE = r"[^\n]{0,95}?(?:[.!?;](?!\S)|[\u2026\u3002\uFF01\uFF1F\u061F\u06D4\u0964])|[^\n]{1,96}"
 
 
-def paragraphs(text: Column) -> Column:
-    """Digests of the distinct lines of a text that aren't empty; null has none."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: x != "")
-    return F.array_distinct(F.transform(lines, lambda x: F.xxhash64(x)))
+def passages(text: Column) -> Column:
+    """Digests of the distinct passages of a text; null has none."""
+    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PASSAGE), F.lit(0))
+    return F.array_distinct(F.transform(found, lambda x: F.xxhash64(x)))
 
 
 def cell(digest: Column, part: Column | int, cells: Column) -> Column:
@@ -66,11 +71,10 @@ def differing(left: Column, right: Column, cells: Column) -> Column:
         single = F.filter(state["cells"], lambda s: (F.abs(s["n"]) == 1) & (s["check"] == checksum(s["key"])))
 
         def remove(pure: Column) -> Column:
-            placed = F.flatten(
-                F.transform(pure, lambda s: F.array(*(F.struct((cell(s["key"], p, cells) + p * cells).alias("at"), s["n"].alias("n"), s["key"].alias("key"), s["check"].alias("check")) for p in range(PARTS))))
-            )
+            placed = F.transform(pure, lambda s: F.struct(F.array(*(cell(s["key"], p, cells) + p * cells for p in range(PARTS))).alias("at"), s["n"].alias("n"), s["key"].alias("key"), s["check"].alias("check")))
             take = lambda s, x: F.struct((s["n"] - x["n"]).alias("n"), s["key"].bitwiseXOR(x["key"]).alias("key"), s["check"].bitwiseXOR(x["check"]).alias("check"))
-            left_over = bound(placed, lambda all_of: F.transform(state["cells"], lambda s, i: F.aggregate(F.filter(all_of, lambda x: x["at"] == i), s, take)))
+            part = lambda i: F.floor(i / cells).cast("int")
+            left_over = bound(placed, lambda all_of: F.transform(state["cells"], lambda s, i: bound(part(i), lambda p: F.aggregate(F.filter(all_of, lambda x: F.get(x["at"], p) == i), s, take))))
             return F.struct(left_over.alias("cells"), (state["found"] + F.size(pure)).alias("found"), (F.size(pure) > 0).alias("going"))
 
         return F.when(state["going"], bound(F.array_distinct(single), remove)).otherwise(state)
@@ -80,7 +84,7 @@ def differing(left: Column, right: Column, cells: Column) -> Column:
 
 
 def likeness(left: Column, right: Column, left_table: Column, right_table: Column) -> Column:
-    """Share of paragraphs that two texts have in common, of all in either.
+    """Share of passages that two texts have in common, of all in either.
 
     ``left`` and ``right`` are the texts' digests, from which larger tables are
     made if the difference doesn't fit the given ones.
@@ -91,7 +95,11 @@ def likeness(left: Column, right: Column, left_table: Column, right_table: Colum
         return F.when(found.isNotNull(), found).otherwise(again)
 
     first = differing(left_table, right_table, F.lit(CELLS).cast("long"))
-    sizes = F.array(*(F.lit(c).cast("long") for c in LARGER[1:]))
+    # Half as many cells a part as digests in both hold any difference, but for rare
+    # bad luck; much smaller tables are tried before, as they cost little.
+    enough = F.floor((F.size(left) + F.size(right)) / 2) + CELLS
+    smaller = F.filter(F.array(*(F.lit(c).cast("long") for c in LARGER[1:])), lambda c: 4 * c <= enough)
+    sizes = F.concat(smaller, F.transform(F.sequence(F.lit(0), F.lit(9)), lambda k: (enough * F.pow(F.lit(2.0), k)).cast("long")))
     found = bound(first, lambda f: F.when(f.isNotNull(), f).otherwise(F.aggregate(sizes, F.lit(None).cast("int"), wider)))
 
     def share(apart: Column) -> Column:
@@ -144,8 +152,8 @@ def half_edited(text: Column, other: Column) -> Column:
 def fingerprint(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Add digests and fingerprint of each text column: c_digests, c_table.
 
-    Texts that are null or empty have no paragraphs and an empty table.
+    Texts that are null or empty have no passages and an empty table.
     """
     size = F.lit(CELLS).cast("long")
-    digested = docs.withColumns({f"{c}_digests": paragraphs(F.col(c)) for c in columns})
+    digested = docs.withColumns({f"{c}_digests": passages(F.col(c)) for c in columns})
     return digested.withColumns({f"{c}_table": table(F.col(f"{c}_digests"), size) for c in columns})
