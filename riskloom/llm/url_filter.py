@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: The host of a URL as browsers read it: the scheme and user info can be missing,
+#: and characters that URLs should escape don't matter.
+HOST = (
+    r"^[\s\x00-\x20]*(?:(?i:https?):[/\\]*|(?:[A-Za-z][A-Za-z0-9+.-]*:)?[/\\]{2,}|(?![A-Za-z][A-Za-z0-9+.-]*:(?!\d)[^@/\\?#]*(?:[/\\?#]|$)))"
+    r"(?:[^/\\?#]*@)?(\[[^\]/\\?#]*\]|[^/\\:?#\s]*)"
+)
+
+
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Turn ``entries`` (domain, category, action, dated) into intervals.
 
@@ -30,12 +38,12 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Add host, blocked, entry and category to ``captures`` (url, fetched_at).
 
     Each distinct host meets the intervals of its own domain and all above it
-    once, however many captures it has.  Captures without a readable URL or a
-    time are not blocked.  All rows and other columns are kept; columns of these
+    once, however many captures it has.  Captures without a host in their URL or
+    without a time are not blocked.  All rows and other columns are kept; columns of these
     four names are replaced.
     """
     rest = captures.drop("host", "blocked", "entry", "category")
-    found = rest.withColumn("host", F.rtrim(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit(".")))
+    found = rest.withColumn("host", F.nullif(F.rtrim(F.lower(F.regexp_extract("url", HOST, 1)), F.lit(".")), F.lit("")))
     hosts = found.select("host").where("host is not null").distinct()
     labels = F.split("host", r"\.")
     above = hosts.select("host", F.explode(F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))).alias("domain"))
