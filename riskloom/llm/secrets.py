@@ -22,8 +22,10 @@ from riskloom.llm import tokens
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-#: Strings long enough to judge by their tokens, with at least one digit.
-UNBROKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+#: Strings long enough to judge by their tokens.
+UNBROKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+#: A digit, or three changes of case after the first letter: rare in words.
+MIXED = re.compile(r"[^0-9]*[0-9]|.(?:.*?(?:[a-z](?=[A-Z])|[A-Z](?=[a-z]))){3}")
 DIGEST_OR_ID = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+)"
@@ -32,7 +34,7 @@ SPANS = T.ArrayType(T.StructType().add("kind", "string").add("start", "integer")
 KINDS = ("assign", "access", "hex", "random")
 
 
-def spans_of(text: str, encode, max_chars_per_token: float) -> list[tuple[int, int, int]]:
+def spans_of(text: str, encode, max_chars_per_token: float, max_in_words: float) -> list[tuple[int, int, int]]:
     """(start, kind's place in KINDS, end) of every finding, in order."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
@@ -41,20 +43,24 @@ def spans_of(text: str, encode, max_chars_per_token: float) -> list[tuple[int, i
     for m in UNBROKEN.finditer(text):
         if any(s <= m.start() and m.end() <= e for s, _, e in base):
             continue
-        if not DIGEST_OR_ID.fullmatch(m[0]) and len(m[0]) <= max_chars_per_token * len(encode(m[0])):
+        most = max_chars_per_token if MIXED.match(m[0]) else max_in_words
+        if not DIGEST_OR_ID.fullmatch(m[0]) and len(m[0]) <= most * len(encode(m[0])):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 
 
-def find_secrets(docs: DataFrame, vocabulary: str, max_chars_per_token: float = 2.2) -> DataFrame:
+def find_secrets(docs: DataFrame, vocabulary: str, max_chars_per_token: float = 2.2, max_in_words: float = 1.85) -> DataFrame:
     """Add ``secrets``: an array of (kind, start, end) for each row of ``docs``.
 
     Positions count code points of ``text``; ends are exclusive.  Kinds are
     assign (a value given to a password, token or key), access (a cloud access
     key), hex (32 or more hexadecimal digits) and random (a string of at most
     ``max_chars_per_token`` characters a token under ``vocabulary``, the path
-    of a rank file, and not within a span of another kind).  Spans are in order of their start, then of these kinds,
-    and may overlap.  Null and empty texts have none.  Every row and column of
+    of a rank file, and not within a span of another kind).  Strings that could be
+    words, without a digit and with fewer than three changes of case, are random
+    only up to ``max_in_words`` characters a token; some random keys in letters of
+    one case are above that.  Spans are in order of their start, then of these
+    kinds, and may overlap.  Null and empty texts have none.  Every row and column of
     ``docs`` is kept, whatever else it holds; a column ``secrets`` is replaced.
     """
     shared = tokens.SharedRanks(docs.sparkSession, vocabulary)
@@ -64,7 +70,7 @@ def find_secrets(docs: DataFrame, vocabulary: str, max_chars_per_token: float =
         encode = shared.encoder().encoding.encode_ordinary
         for batch in batches:
             found = [
-                [{"kind": KINDS[k], "start": s, "end": e} for s, k, e in spans_of(t, encode, max_chars_per_token)] if (t := text.as_py()) else []
+                [{"kind": KINDS[k], "start": s, "end": e} for s, k, e in spans_of(t, encode, max_chars_per_token, max_in_words)] if (t := text.as_py()) else []
                 for text in batch.column("text")
             ]
             kept = [i for i, name in enumerate(batch.schema.names) if name != "secrets"]
