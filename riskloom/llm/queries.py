@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import bpe, fingerprints, language, near_dedup, packing, quality, secrets, tokens, toxicity
+from riskloom.llm import bpe, fingerprints, language, near_dedup, packing, phrases, quality, secrets, simhash, tokens, toxicity, whitening
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -106,3 +106,20 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         near("edited").alias("near_edited"),
         near("next_text").alias("near_next"),
     )
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 2000 phrases of each language whose words keep together."""
+    return phrases.mine_phrases(read(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on its first 32 whitened components."""
+    white = whitening.whiten(read(spark, data_dir, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and its group of fingerprints within four bits."""
+    groups = simhash.similar_marks(read(spark, data_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"), "component_id")

@@ -67,6 +67,42 @@ def as_strings(raw: np.ndarray, bounds: np.ndarray) -> pa.Array:
     )
 
 
+def spaced_words(
+    raw: np.ndarray, ends: np.ndarray, breaks: np.ndarray, gaps: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words with A-Z in lower case and one space between two of the same piece.
+
+    ``breaks`` and ``gaps`` tell for each byte whether it ends a piece, or only a
+    word; a piece also ends with its row.  Returns the bytes, each word's start
+    and end in them, its row, and whether it begins a piece.
+    """
+    raw = LOWER[raw]
+    solid = ~(breaks | gaps)[raw]
+    edge = np.zeros(len(raw) + 1, bool)
+    edge[ends] = True
+    starts = np.flatnonzero(solid & (edge[:-1] | ~np.concatenate([[False], solid])[:-1]))
+    stops = np.flatnonzero(solid & (edge[1:] | ~np.concatenate([solid, [False]])[1:])) + 1
+    row = np.searchsorted(ends, starts, side="right") - 1
+    piece = np.cumsum(breaks[raw])[starts] + row
+    first = np.ones(len(starts), bool)
+    first[1:] = piece[1:] != piece[:-1]
+    # The byte after a word that isn't its piece's last is a gap and becomes the space.
+    kept = solid.copy()
+    between = stops[:-1][~first[1:]]
+    raw[between], kept[between] = 32, True
+    place = np.concatenate([[0], np.cumsum(kept)])
+    return raw[kept], place[starts], place[stops], row, first
+
+
+def strings(raw: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """Byte ranges, which may overlap, as strings."""
+    size = stops - starts
+    bounds = np.concatenate([[0], np.cumsum(size)])
+    at = np.repeat(starts - bounds[:-1], size) + np.arange(bounds[-1])
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(raw[at])]
+    return pa.Array.from_buffers(pa.string(), len(size), buffers)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """A 64-bit finaliser: spreads every input bit over the whole value."""
     x = x ^ (x >> np.uint64(30))
