@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import text as tx
-from riskloom.operators import sections, sentences as sn, sentiment, stats
-from riskloom.session import work_dir
+from riskloom.operators import search, sections, sentences as sn, sentiment, stats
+from riskloom.session import cut_lineage, work_dir
 from riskloom.sources import sinks
 from riskloom.sources.landed import Landed
 
@@ -142,6 +142,16 @@ def boilerplate_sentences(spark: SparkSession, data_dir: str, min_tickers: int =
     return stats.boilerplate_sentences(risk_sentences(spark, data_dir), min_tickers)
 
 
+def disclosure_search(
+    spark: SparkSession,
+    data_dir: str,
+    questions: tuple[str, ...] = ("regulatory sanctions", "supply chain shortage", "competitive pricing"),
+    k: int = 10,
+) -> DataFrame:
+    """The best-matching risk statements for each free-text question, and who made them."""
+    return search.search(cut_lineage(risk_sentences(spark, data_dir).select("sentence", "ticker", "year")), questions, k)
+
+
 def distinct_sentences_approx(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
     """Approximate distinct sentence texts per year (HyperLogLog++, ``rsd``)."""
     s = risk_sentences(spark, data_dir)
@@ -445,3 +455,28 @@ SELECT document_url, item, response_id, upper(trim(ticker)) AS ticker, year, fet
        WHEN status_code = 200 THEN 'empty' ELSE 'failed' END AS outcome
 FROM k
 """
+
+
+# Reference SQL (DuckDB) for disclosure_search with its default questions.
+DISCLOSURE_SEARCH_SQL = (
+    "WITH rs AS (" + RISK_SENTENCES_SQL + r"""),
+d AS (
+  SELECT sentence, count(DISTINCT ticker) AS tickers, min(year)::SMALLINT AS first_year, max(year)::SMALLINT AS last_year,
+         list_transform(regexp_extract_all(sentence, '[A-Za-z0-9]+'), lambda w: lower(w)) AS words
+  FROM rs GROUP BY sentence),
+q AS (
+  SELECT question, unnest(string_split(question, ' ')) AS word
+  FROM (VALUES ('regulatory sanctions'), ('supply chain shortage'), ('competitive pricing')) v(question)),
+total AS (SELECT count(*) AS documents, avg(len(words)) AS mean_length FROM d),
+p AS (
+  SELECT sentence, len(words) AS length, q.question, q.word, len(list_filter(words, lambda w: w = q.word)) AS f
+  FROM d, q WHERE list_contains(words, q.word)),
+r AS (SELECT word, count(DISTINCT sentence) AS n FROM p GROUP BY word),
+s AS (
+  SELECT question, sentence,
+    sum(ln(1 + (documents - n + 0.5) / (n + 0.5)) * f * 2.2 / (f + 1.2 * (0.25 + 0.75 * length / mean_length)) ORDER BY word) AS score
+  FROM p JOIN r USING (word), total GROUP BY question, sentence),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY question ORDER BY round(score, 9) DESC, sentence) AS rank FROM s)
+SELECT question, rank::INTEGER AS rank, sentence, score, tickers::BIGINT AS tickers, first_year, last_year
+FROM ranked JOIN d USING (sentence) WHERE rank <= 10"""
+)

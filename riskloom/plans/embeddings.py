@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import features as ft
 from riskloom.operators import novelty as nv
-from riskloom.operators import sentiment, vectors
+from riskloom.operators import encoding, sentiment, vectors
 from riskloom.plans import disclosures
-from riskloom.session import cut_lineage
-from riskloom.sources import sinks
-from riskloom.sources.landed import Landed
+from riskloom.session import cut_lineage, work_dir
+from riskloom.sources import sinks, versions
+from riskloom.sources.landed import SCHEMAS, Landed
 
 
 def sentences_with_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +31,12 @@ def vector_cache_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_cache_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One usable vector per (text hash, model)."""
-    return vectors.compact_vector_cache(Landed(spark, data_dir).vector_cache)
+    """One usable vector per (text hash, model), stored in place of the cache table.
+
+    The landed table stays as it is; its replacement is the first version of a table in
+    a fresh work folder.
+    """
+    return replace_vector_cache(Landed(spark, data_dir).vector_cache, work_dir(spark, "vector_cache"))
 
 
 def vector_dimension_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,19 +44,53 @@ def vector_dimension_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.dimension_report(Landed(spark, data_dir).vector_cache)
 
 
-def write_compacted_cache(spark: SparkSession, cache_path: str, out_path: str) -> DataFrame:
-    """Compact the cache table at ``cache_path`` into a new table at ``out_path``.
+def replace_vector_cache(cache: DataFrame, path: str) -> DataFrame:
+    """Store the compacted ``cache`` as the current version of the table at ``path``.
 
-    The compacted table is written completely before anything points at it,
-    so readers of the old table never see a partial cache; callers swap the
-    table location once the write has succeeded.
+    ``cache`` may read that table.  Readers see the old rows or the new ones.
     """
-    from riskloom.sources.landed import SCHEMAS
+    return versions.replace(vectors.compact_vector_cache(cache), path)
+
 
-    cache = spark.read.schema(SCHEMAS["vector_cache"]).parquet(cache_path)
-    out = vectors.compact_vector_cache(cache)
-    sinks.write_parquet(out, out_path, partition_by=["model"], skip_empty=False)
-    return spark.read.parquet(out_path)
+def fill_vector_cache(misses: DataFrame, added_path: str, encoder: encoding.Encoder | None, parts: int = 8) -> DataFrame:
+    """Encode the texts in ``misses`` and append their vectors to the cache.
+
+    ``added_path`` is the folder of the cache table that new vectors are appended to.
+    Texts that it already has under the encoder's name are not encoded again.  The rest
+    is stored in ``parts`` steps, so that a run that was stopped goes on where it ended.
+    Returns text_sha256, sentence, model and vector for every row of ``misses``; without
+    an encoder the last two are NULL and nothing is stored.
+    """
+    spark = misses.sparkSession
+    wanted = cut_lineage(misses.select("text_sha256", "sentence"))
+    if encoder is None:
+        return wanted.select("*", F.lit(None).cast("string").alias("model"), F.lit(None).cast("array<float>").alias("vector"))
+    schema = SCHEMAS["vector_cache"]
+
+    def stored() -> DataFrame:
+        added = spark.read.schema(schema).parquet(added_path) if versions.exists(spark, added_path) else spark.createDataFrame([], schema)
+        return added.where(F.col("model") == encoder.model)
+
+    missing = cut_lineage(wanted.join(stored().select("text_sha256"), "text_sha256", "left_anti"))
+    if not missing.isEmpty():
+        for part in range(parts):
+            texts = missing.where(F.pmod(F.xxhash64("text_sha256"), F.lit(parts)) == part)
+            rows = encoding.encode_texts(texts, encoder).withColumn("created_at", F.current_timestamp())
+            rows.select(*schema.fieldNames()).write.mode("append").parquet(added_path)
+    # Two runs at the same time may both store a text; its greatest vector counts.
+    found = stored().groupBy("text_sha256").agg(F.max("model").alias("model"), F.max("vector").alias("vector"))
+    return wanted.join(found, "text_sha256").select("text_sha256", "sentence", "model", "vector")
+
+
+def vector_cache_fill(spark: SparkSession, data_dir: str, added_path: str | None = None) -> DataFrame:
+    """Vectors for all sentence texts that the cache lacks, appended to it.
+
+    The encoder is fitted on the sentences that have a cached vector.  By default the
+    new vectors go to a fresh work folder, so the landed table stays as it is.
+    """
+    known = cut_lineage(sentences_with_vectors(spark, data_dir).select("sentence", "ticker", "year", "vector"))
+    misses = vectors.vector_cache_misses(known, Landed(spark, data_dir).vector_cache)
+    return fill_vector_cache(misses, added_path or work_dir(spark, "vector_cache_fill"), encoding.fitted_encoder(known))
 
 
 def previous_filing(spark: SparkSession, data_dir: str) -> DataFrame:
