@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.operators import market as mk
-from riskloom.session import broadcast_if_small, ship_by_value
+from riskloom.session import broadcast_if_small, cut_lineage, ship_by_value
 
 ship_by_value(sys.modules[__name__])
 
@@ -379,6 +379,43 @@ def fit_fold_models(dataset: DataFrame, folds: DataFrame, features=TEXT_COLUMNS
 PRED_SCHEMA = "fold int, ticker string, year smallint, actual double, prediction double, baseline_prediction double"
 
 
+def target_overlap_weights(folds: DataFrame, windows: DataFrame) -> DataFrame:
+    """Weights of training rows by how little their target windows overlap.
+
+    ``windows`` has target_start_date and window_end_date per ticker and year; a window
+    is every day after the first up to the second.  Rows that share their days with
+    many others tell the model little that is new.
+
+    Columns: fold, ticker, year, overlapping_rows (others that share a day), uniqueness
+    (mean over the window's days of 1 / rows with that day) and weight (uniqueness over
+    the fold's mean).  Rows without a window have NULL in all three and don't count.
+    """
+    rows = folds.where("role = 'train'").select("fold", "ticker", "year").join(windows, ["ticker", "year"], "left")
+    held = rows.where("window_end_date > target_start_date").withColumn("first_day", F.date_add("target_start_date", 1))
+    # Sweep over the days on which windows begin and end: one row per fold and day.
+    begun = held.groupBy("fold", F.col("first_day").alias("day")).agg(F.count("*").alias("begin"), F.lit(0).cast("long").alias("end"))
+    ended = held.groupBy("fold", F.col("window_end_date").alias("day")).agg(F.lit(0).cast("long").alias("begin"), F.count("*").alias("end"))
+    events = begun.union(ended).groupBy("fold", "day").agg(F.sum("begin").alias("begin"), F.sum("end").alias("end"))
+    span = events.groupBy("fold").agg(F.min("day").alias("low"), F.max("day").alias("high"))
+    days = span.select("fold", F.explode(F.sequence(F.date_sub("low", 1), "high")).alias("day")).join(events, ["fold", "day"], "left")
+    so_far = Window.partitionBy("fold").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    total = lambda c: F.coalesce(F.sum(c).over(so_far), F.lit(0))
+    swept = cut_lineage(days.select("fold", "day", total("begin").alias("begun"), total("end").alias("ended"), F.coalesce("end", F.lit(0)).alias("end")))
+    swept = swept.withColumn("open", F.col("begun") - F.col("ended") + F.col("end")).drop("end")
+
+    # The table of days is bounded by folds x calendar.
+    keys = ["fold", "ticker", "year"]
+    each = held.select(*keys, F.explode(F.sequence("first_day", "window_end_date")).alias("day")).join(broadcast_if_small(swept), ["fold", "day"])
+    found = each.groupBy(*keys).agg(
+        F.avg(1 / F.col("open")).alias("uniqueness"), F.max("begun").alias("begun"))
+    before = swept.select("fold", F.col("day").alias("target_start_date"), F.col("ended").alias("ended_before"))
+    counted = held.join(broadcast_if_small(before), ["fold", "target_start_date"]).select(*keys, "ended_before").join(found, keys)
+    mean = counted.groupBy("fold").agg(F.avg("uniqueness").alias("mean"))
+    weighed = counted.join(mean, "fold").select(
+        *keys, (F.col("begun") - F.col("ended_before") - 1).alias("overlapping_rows"), "uniqueness", (F.col("uniqueness") / F.col("mean")).alias("weight"))
+    return rows.select(*keys).join(weighed, keys, "left")
+
+
 def fit_predict(dataset: DataFrame, folds: DataFrame, target: str = TARGET) -> DataFrame:
     """Out-of-sample predictions of the text model and of the history-only
     baseline for every test row of every fold."""

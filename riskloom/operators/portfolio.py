@@ -58,6 +58,21 @@ def quintile_portfolios(features: DataFrame, aligned: DataFrame, bench: DataFram
     )
 
 
+def weight_changes(weights: DataFrame) -> DataFrame:
+    """Per rebalance and ticker the new weight less that of the rebalance before;
+    a ticker without a position has weight 0."""
+    rb = weights.select("frequency", "rebalance_date").distinct()
+    rw = Window.partitionBy("frequency").orderBy("rebalance_date")
+    prev = rb.withColumn("_prev", F.lag("rebalance_date").over(rw))
+    new = weights.select("frequency", "rebalance_date", "ticker", F.col("weight").alias("_new"))
+    old = weights.join(prev.withColumnRenamed("rebalance_date", "_r").withColumnRenamed("_prev", "rebalance_date"),
+                       ["frequency", "rebalance_date"]).select(
+        "frequency", F.col("_r").alias("rebalance_date"), "ticker", F.col("weight").alias("_old"))
+    change = F.coalesce(F.col("_new"), F.lit(0.0)) - F.coalesce(F.col("_old"), F.lit(0.0))
+    return new.join(old, ["frequency", "rebalance_date", "ticker"], "full").select(
+        "frequency", "rebalance_date", "ticker", change.alias("change"))
+
+
 def portfolio_returns(weights: DataFrame, returns: DataFrame, bench: DataFrame, cost_bps: float = 5.0) -> DataFrame:
     """Daily gross and net long-short returns per frequency.
 
@@ -83,16 +98,8 @@ def portfolio_returns(weights: DataFrame, returns: DataFrame, bench: DataFrame,
     g = pos.join(r, ["ticker", "Date"], "left").groupBy("frequency", "Date").agg(
         F.sum(F.col("weight") * F.coalesce(F.col("daily_return"), F.lit(0.0))).alias("gross_return")
     )
-    # turnover per rebalance: |new - old| summed over tickers, old = previous rebalance
-    rw = Window.partitionBy("frequency").orderBy("rebalance_date")
-    prev = rb.withColumn("_prev", F.lag("rebalance_date").over(rw))
-    new = weights.select("frequency", "rebalance_date", "ticker", F.col("weight").alias("_new"))
-    old = weights.join(prev.withColumnRenamed("rebalance_date", "_r").withColumnRenamed("_prev", "rebalance_date"),
-                       ["frequency", "rebalance_date"]).select(
-        "frequency", F.col("_r").alias("rebalance_date"), "ticker", F.col("weight").alias("_old"))
-    to = new.join(old, ["frequency", "rebalance_date", "ticker"], "full").groupBy("frequency", "rebalance_date").agg(
-        F.sum(F.abs(F.coalesce(F.col("_new"), F.lit(0.0)) - F.coalesce(F.col("_old"), F.lit(0.0)))).alias("turnover")
-    )
+    # turnover per rebalance: |new - old| summed over tickers
+    to = weight_changes(weights).groupBy("frequency", "rebalance_date").agg(F.sum(F.abs("change")).alias("turnover"))
     first_day = days.groupBy("frequency", "rebalance_date").agg(F.min("Date").alias("Date"))
     to = to.join(first_day, ["frequency", "rebalance_date"]).select("frequency", "Date", "turnover")
     out = days.select("frequency", "Date").join(g, ["frequency", "Date"], "left").join(to, ["frequency", "Date"], "left")
@@ -115,3 +122,47 @@ def signal_decay(daily: DataFrame) -> DataFrame:
         "frequency", "days", ann_r.alias("ann_return"), ann_v.alias("ann_volatility"),
         F.when(ann_v > 0, ann_r / ann_v).alias("sharpe"),
     )
+
+
+def traded_value(clean: DataFrame, dates: list, days: int = 21) -> DataFrame:
+    """Per ticker and date in ``dates`` the mean of Close x Volume over the last ``days``
+    bars up to it that have both.
+
+    A bar counts until the ticker's next one, so each date meets one bar and the prices
+    aren't joined.  Tickers without such a bar have no row.
+    """
+    bars = clean.select("ticker", "Date", (F.col("Close") * F.col("Volume")).alias("value")).where("value is not null")
+    order = Window.partitionBy("ticker").orderBy("Date")
+    held = bars.select("ticker", "Date", F.avg("value").over(order.rowsBetween(1 - days, 0)).alias("daily_volume"), F.lead("Date").over(order).alias("next"))
+    inside = F.filter(F.array(*map(F.lit, dates)).cast("array<date>"), lambda d: (d >= F.col("Date")) & (F.col("next").isNull() | (d < F.col("next"))))
+    return held.select("ticker", F.explode(inside).alias("rebalance_date"), "daily_volume")
+
+
+def implementation_shortfall(weights: DataFrame, daily: DataFrame, clean: DataFrame, capitals: list[float],
+                             cost_bps: float = 5.0, impact: float = 0.1) -> DataFrame:
+    """What fixed costs and slippage leave of the paper return, for each invested capital.
+
+    A trade's slippage is its value x ``impact`` x its share of the daily traded value,
+    so it grows with the square of the trade.  Trades in tickers without a traded value
+    have none and are counted as unpriced.  ``daily`` are the portfolio's daily returns.
+
+    Columns: frequency, capital, trades, unpriced_trades, ann_gross, ann_cost,
+    ann_slippage, ann_net.
+    """
+    dates = [r[0] for r in weights.select("rebalance_date").distinct().orderBy("rebalance_date").collect()]
+    # A rebalance on the last day is never traded.
+    last = daily.groupBy("frequency").agg(F.max("Date").alias("last"))
+    trades = weight_changes(weights).where("change <> 0").join(last, "frequency").where("rebalance_date < last")
+    priced = trades.join(traded_value(clean, dates), ["ticker", "rebalance_date"], "left")
+    each = priced.withColumn("capital", F.explode(F.array(*(F.lit(float(c)) for c in capitals))))
+    value = F.abs("change") * F.col("capital")
+    slippage = F.when(F.col("daily_volume") > 0, value * impact * value / F.col("daily_volume"))
+    costs = each.groupBy("frequency", "capital").agg(
+        F.count("*").alias("trades"), F.count_if(slippage.isNull()).alias("unpriced_trades"), F.sum(slippage).alias("slippage"))
+    paper = daily.groupBy("frequency").agg(F.count("*").alias("n"), F.avg("gross_return").alias("gross"), F.sum("turnover").alias("turnover"))
+    gross = F.col("gross") * mk.TRADING_DAYS
+    cost = F.col("turnover") * cost_bps / 10000 * mk.TRADING_DAYS / F.col("n")
+    slipped = F.coalesce("slippage", F.lit(0.0)) / F.col("capital") * mk.TRADING_DAYS / F.col("n")
+    return costs.join(paper, "frequency").select(
+        "frequency", "capital", "trades", "unpriced_trades", gross.alias("ann_gross"), cost.alias("ann_cost"),
+        slipped.alias("ann_slippage"), (gross - cost - slipped).alias("ann_net"))

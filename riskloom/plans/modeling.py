@@ -148,3 +148,20 @@ def portfolio_returns(spark: SparkSession, data_dir: str, cost_bps: float = 5.0)
 def signal_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annualised return, volatility and Sharpe ratio per rebalancing frequency."""
     return pf.signal_decay(portfolio_returns(spark, data_dir))
+
+
+def implementation_shortfall(spark: SparkSession, data_dir: str, capitals: tuple[float, ...] = (1e6, 1e7, 1e8),
+                             cost_bps: float = 5.0, impact: float = 0.1) -> DataFrame:
+    """What is left of the text strategy's return after costs, as the invested capital grows."""
+    weights = cut_lineage(quintile_portfolios(spark, data_dir))
+    clean = cut_lineage(market.clean_prices(spark, data_dir))
+    daily = cut_lineage(pf.portfolio_returns(weights, mk.daily_returns(clean), market.benchmark_series(spark, data_dir), cost_bps))
+    return pf.implementation_shortfall(weights, daily, clean, list(capitals), cost_bps, impact)
+
+
+def target_overlap_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training weights that keep crowded filing seasons from dominating a fit."""
+    dataset = model_dataset_full(spark, data_dir)
+    starts = align_filings(spark, data_dir).select("ticker", F.col("year").cast("smallint").alias("year"), "target_start_date")
+    windows = cut_lineage(dataset.select("ticker", "year", "window_end_date").join(starts, ["ticker", "year"]))
+    return md.target_overlap_weights(cut_lineage(md.walk_forward_folds(dataset)), windows)
