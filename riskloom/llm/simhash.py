@@ -6,10 +6,10 @@ best of three segments.  Each segment is indexed once for every bit of it, with
 that bit left out.  Linked fingerprints then share at least one entry, and an
 equality join finds them; every pair is verified on all 64 bits.
 
-Equal fingerprints are folded into one first.  The fingerprints of an entry are
-then linked to one of them, not to each other.  Where this leaves several groups in
-an entry, all outside its largest group are compared with the other groups, so
-large groups of copies cost little and no link is lost.
+Equal fingerprints are folded into one first.  Of the links within an entry only
+enough are kept to hold its groups together, so large groups of copies give as many
+links as members.  An entry with very many fingerprints is dealt out in blocks, and
+each two blocks meet in a task of their own.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import words
 from riskloom.llm.near_dedup import components
-from riskloom.session import cut_lineage
+from riskloom.session import broadcast_if_small, cut_lineage
 
 SLICE_BYTES = 2 << 20
 SEED = 42
@@ -33,6 +33,12 @@ DISTANCE = 4
 #: First bit of each segment, and the end: with DISTANCE // 2 + 1 segments, one of
 #: them differs by at most one bit.
 SEGMENTS = (0, 21, 42, 64)
+#: Fingerprints of one entry that a task holds at most, twice over.
+BLOCK = 1 << 20
+#: Entries with so many fingerprints or fewer are compared many at a time.
+SHORT = 48
+#: Rows that a task looks at together.
+GATHERED = 1 << 18
 
 
 def fingerprints(column: pa.Array, size: int = 4) -> np.ndarray:
@@ -82,8 +88,82 @@ def entries(mark: Column) -> Column:
     return F.array(*out)
 
 
-def near(a: Column, b: Column) -> Column:
-    return F.bit_count(a.bitwiseXOR(b)) <= DISTANCE
+def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((a ^ b).view(np.uint64)) <= DISTANCE
+
+
+def forest(marks: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Links that hold together all groups in ``marks``, at most one per fingerprint.
+
+    Each fingerprint that is reached looks for others among those not yet reached.
+    """
+    links = []
+    while len(marks):
+        reached, marks = [marks[0]], marks[1:]
+        while reached and len(marks):
+            one = reached.pop()
+            close = near(marks, one)
+            if close.any():
+                found = marks[close]
+                links.append((np.full(len(found), one), found))
+                reached.extend(found)
+                marks = marks[~close]
+    return links
+
+
+def linked(run: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the fingerprints of each run, whose numbers in ``run`` are equal."""
+    links = []
+    begin = np.flatnonzero(np.append(True, run[1:] != run[:-1]))
+    size = np.diff(np.append(begin, len(run)))
+    for a, n in zip(begin[size > SHORT].tolist(), size[size > SHORT].tolist()):
+        links += forest(marks[a : a + n])
+    # Short runs all at once: each fingerprint with the next one, then the one after it.
+    left = np.repeat(np.where(size > SHORT, 0, begin + size), size) - np.arange(len(run))
+    at = np.flatnonzero(left > 1)
+    for step in range(1, SHORT):
+        at = at[left[at] > step]
+        if not len(at):
+            break
+        close = at[near(marks[at], marks[at + step])]
+        links.append((marks[close], marks[close + step]))
+    return tuple(np.concatenate([x[k] for x in links] or [marks[:0]]) for k in (0, 1))
+
+
+def links(index: DataFrame) -> DataFrame:
+    """Linked pairs (a, b) among the fingerprints of equal entries, enough for all groups."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rest = [], np.zeros((0, 3), np.int64)
+
+        def give(rows: np.ndarray) -> pa.RecordBatch:
+            run = np.cumsum(np.append(False, (rows[1:, :2] != rows[:-1, :2]).any(axis=1)))
+            a, b = linked(run, rows[:, 2])
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+        for batch in batches:
+            held.append(np.stack([batch.column(k).to_numpy().astype(np.int64) for k in range(3)], axis=1))
+            if sum(map(len, held)) < GATHERED:
+                continue
+            rows = np.concatenate([rest, *held])
+            # The last run may go on in the next batch.
+            last = int(np.flatnonzero((rows[:, :2] != rows[-1, :2]).any(axis=1)).max(initial=-1)) + 1
+            held, rest = [], rows[last:]
+            if last:
+                yield give(rows[:last])
+        rows = np.concatenate([rest, *held])
+        if len(rows):
+            yield give(rows)
+
+    tally = index.groupBy("entry").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
+    hot = cut_lineage(tally.select("entry", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    placed = index.join(broadcast_if_small(hot), "entry", "left")
+    # A fingerprint in block i meets the other blocks j in the tasks of the pairs (i, j).
+    own = F.pmod(F.xxhash64("mark"), F.col("blocks")).cast("int")
+    pair = lambda j: F.least(own, j) * F.col("blocks") + F.greatest(own, j)
+    meets = F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), pair))
+    dealt = placed.select("entry", F.explode(meets).alias("pair"), "mark")
+    return dealt.repartition("entry", "pair").sortWithinPartitions("entry", "pair").mapInArrow(work, "a long, b long").distinct()
 
 
 def similar_marks(docs: DataFrame) -> DataFrame:
@@ -99,24 +179,9 @@ def similar_marks(docs: DataFrame) -> DataFrame:
     """
     rows = cut_lineage(fingerprinted(docs))
     classes = cut_lineage(rows.groupBy("mark").agg(F.min("doc_id").alias("first_id")))
-    index = classes.select("mark", F.explode(entries(F.col("mark"))).alias("entry"))
-    centres = index.groupBy("entry").agg(F.min("mark").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
-    crowded = cut_lineage(index.join(centres, "entry"))
-    spokes = crowded.where((F.col("mark") != F.col("centre")) & near(F.col("mark"), F.col("centre")))
-    links = spokes.select(F.col("centre").alias("a"), F.col("mark").alias("b")).distinct()
-    groups = cut_lineage(components(classes.select(F.col("mark").alias("node")), links)).toDF("mark", "label")
-
-    placed = crowded.select("entry", "mark").join(groups, "mark")
-    tally = placed.groupBy("entry", "label").agg(F.count("*").alias("n"))
-    main = tally.groupBy("entry").agg(F.max(F.struct("n", "label"))["label"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    mixed = cut_lineage(placed.join(main.drop("groups"), "entry").select("entry", "mark", "label", "main"))
-    left, right = (mixed.toDF("entry", f"mark_{x}", f"label_{x}", f"main_{x}") for x in "ab")
-    left = left.where("label_a <> main_a")
-    across = left.join(right, "entry").where((F.col("label_a") != F.col("label_b")) & near(F.col("mark_a"), F.col("mark_b")))
-    joined = across.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")).distinct()
-    merged = components(groups.select(F.col("label").alias("node")).distinct(), joined).toDF("label", "final")
-
-    placed = cut_lineage(classes.join(groups, "mark").join(merged, "label").select("mark", "first_id", "final"))
-    smallest = placed.groupBy("final").agg(F.min("first_id").alias("component_id"))
-    found = rows.join(placed.join(smallest, "final").select("mark", "component_id"), "mark")
-    return found.select("doc_id", "mark", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
+    found = cut_lineage(links(classes.select(F.explode(entries(F.col("mark"))).alias("entry"), "mark")))
+    groups = components(classes.select(F.col("mark").alias("node")), found).toDF("mark", "label")
+    placed = cut_lineage(classes.join(groups, "mark"))
+    smallest = placed.groupBy("label").agg(F.min("first_id").alias("component_id"))
+    known = rows.join(placed.join(smallest, "label").select("mark", "component_id"), "mark")
+    return known.select("doc_id", "mark", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
