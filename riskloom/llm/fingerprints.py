@@ -8,22 +8,25 @@ its digest to one cell in each of three parts.  A cell keeps the number of its
 digests, their exclusive or, and that of their checksums.  Subtracting two tables
 cancels what both texts share; cells left with a single digest give it away, and
 removing it from its other cells frees more.  If this gets stuck, the table was
-too small for the difference, and the texts are compared again in a larger one.
+too small for the difference, and the texts are compared again in larger ones.
 
 Everything here is built of DataFrame functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.columns import bound
 
 PARTS = 3
-#: Cells in each part of the fingerprint, and of the larger tables tried after it.
+#: Cells in each part of the fingerprint.
 CELLS = 8
-LARGER = tuple(CELLS * 4**k for k in range(10))
+#: A larger difference is dealt out by digest to tables for about so many digests.
+SHARE = 24
 #: A passage ends with a sentence or its line, and after 96 characters at the latest.
 PASSAGE = r"[^\n]{0,95}?(?:[.!?;](?!\S)|[\u2026\u3002\uFF01\uFF1F\u061F\u06D4\u0964])|[^\n]{1,96}"
 
@@ -34,26 +37,42 @@ def passages(text: Column) -> Column:
     return F.array_distinct(F.transform(found, lambda x: F.xxhash64(x)))
 
 
-def cell(digest: Column, part: Column | int, cells: Column) -> Column:
-    return F.pmod(F.xxhash64(digest, F.lit(part) if isinstance(part, int) else part), cells)
-
-
 def checksum(digest: Column) -> Column:
     return F.xxhash64(digest, F.lit(PARTS))
 
 
-def table(digests: Column, cells: Column) -> Column:
-    """The cells of all parts in a row, each with n, key and check."""
-    keyed = F.transform(digests, lambda d: F.struct(d.alias("d"), checksum(d).alias("c"), *(cell(d, p, cells).alias(f"p{p}") for p in range(PARTS))))
-    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("check"))
+def items(digests: Column, n: int = 1) -> Column:
+    """What the digests add to a table, ``n`` times each."""
+    return F.transform(digests, lambda d: F.struct(F.lit(n).alias("n"), d.alias("key"), checksum(d).alias("check")))
+
 
-    def put(s: Column, x: Column) -> Column:
-        return F.struct((s["n"] + 1).alias("n"), s["key"].bitwiseXOR(x["d"]).alias("key"), s["check"].bitwiseXOR(x["c"]).alias("check"))
+def added(a: Column, b: Column, sign: int = 1) -> Column:
+    """Two cells, or a cell and an item, as one; a negative ``sign`` takes the second away."""
+    return F.struct((a["n"] + sign * b["n"]).alias("n"), a["key"].bitwiseXOR(b["key"]).alias("key"), a["check"].bitwiseXOR(b["check"]).alias("check"))
 
-    def part(k: Column, p: int) -> Column:
-        return F.transform(F.sequence(F.lit(0).cast("long"), cells - 1), lambda at: F.aggregate(F.filter(k, lambda x: x[f"p{p}"] == at), empty, put))
 
-    return bound(keyed, lambda k: F.concat(*(part(k, p) for p in range(PARTS))))
+def runs(values: Column, numbers: Column, count: Column, use: Callable[[Column], Column], none: Column) -> Column:
+    """``use`` of the values with each number from 0 to count - 1, or ``none``.
+
+    Equal ``numbers`` stand together, so each run is one slice of ``values``.
+    """
+
+    def each(back: Column) -> Column:
+        def run(k: Column) -> Column:
+            taken = lambda begin: F.slice(values, begin, F.size(numbers) + 2 - begin - F.array_position(back, k).cast("int"))
+            return bound(F.array_position(numbers, k).cast("int"), lambda begin: F.when(begin == 0, none).otherwise(bound(taken(begin), use)))
+
+        return F.transform(F.sequence(F.lit(0), count - 1), run)
+
+    return bound(F.reverse(numbers), each)
+
+
+def table(added_items: Column, cells: Column) -> Column:
+    """The cells of all parts in a row, each with n, key and check."""
+    place = lambda x, p: F.struct((F.pmod(F.xxhash64(x["key"], F.lit(p)), cells).cast("int") + p * cells).alias("at"), x["n"].alias("n"), x["key"].alias("key"), x["check"].alias("check"))
+    placed = F.sort_array(F.flatten(F.transform(added_items, lambda x: F.array(*(place(x, p) for p in range(PARTS))))))
+    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("check"))
+    return bound(placed, lambda s: bound(s["at"], lambda at: runs(s, at, PARTS * cells, lambda run: F.aggregate(run, empty, lambda a, b: added(a, b)), empty)))
 
 
 def as_text(cells: Column) -> Column:
@@ -61,46 +80,54 @@ def as_text(cells: Column) -> Column:
     return F.array_join(F.transform(cells, lambda s: F.concat_ws(".", F.hex(s["n"]), F.hex(s["key"]), F.hex(s["check"]))), " ")
 
 
-def differing(left: Column, right: Column, cells: Column) -> Column:
-    """Number of digests in only one of two tables, or null if peeling got stuck."""
-    less = F.zip_with(left, right, lambda a, b: F.struct((a["n"] - b["n"]).alias("n"), a["key"].bitwiseXOR(b["key"]).alias("key"), a["check"].bitwiseXOR(b["check"]).alias("check")))
-    held = lambda s: (s["n"] != 0) | (s["key"] != 0)
+def peeled(less: Column, cells: Column) -> Column:
+    """Number of digests in a difference of tables, or null if peeling got stuck."""
     start = F.struct(less.alias("cells"), F.lit(0).alias("found"), F.lit(True).alias("going"))
 
     def peel(state: Column, _: Column) -> Column:
         single = F.filter(state["cells"], lambda s: (F.abs(s["n"]) == 1) & (s["check"] == checksum(s["key"])))
 
         def remove(pure: Column) -> Column:
-            placed = F.transform(pure, lambda s: F.struct(F.array(*(cell(s["key"], p, cells) + p * cells for p in range(PARTS))).alias("at"), s["n"].alias("n"), s["key"].alias("key"), s["check"].alias("check")))
-            take = lambda s, x: F.struct((s["n"] - x["n"]).alias("n"), s["key"].bitwiseXOR(x["key"]).alias("key"), s["check"].bitwiseXOR(x["check"]).alias("check"))
-            part = lambda i: F.floor(i / cells).cast("int")
-            left_over = bound(placed, lambda all_of: F.transform(state["cells"], lambda s, i: bound(part(i), lambda p: F.aggregate(F.filter(all_of, lambda x: F.get(x["at"], p) == i), s, take))))
-            return F.struct(left_over.alias("cells"), (state["found"] + F.size(pure)).alias("found"), (F.size(pure) > 0).alias("going"))
+            left = F.zip_with(state["cells"], table(pure, cells), lambda a, b: added(a, b, -1))
+            rest = F.struct(left.alias("cells"), (state["found"] + F.size(pure)).alias("found"), F.lit(True).alias("going"))
+            return F.when(F.size(pure) > 0, rest).otherwise(F.struct(state["cells"].alias("cells"), state["found"].alias("found"), F.lit(False).alias("going")))
 
         return F.when(state["going"], bound(F.array_distinct(single), remove)).otherwise(state)
 
-    # A table that can be emptied is so after some twenty rounds, whatever its size.
-    return F.aggregate(F.sequence(F.lit(1), F.lit(40)), start, peel, lambda s: F.when(~F.exists(s["cells"], held), s["found"]))
+    # Tables of this size that can be emptied are so after far fewer rounds.
+    held = lambda s: (s["n"] != 0) | (s["key"] != 0)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(30)), start, peel, lambda s: F.when(~F.exists(s["cells"], held), s["found"]))
 
 
-def likeness(left: Column, right: Column, left_table: Column, right_table: Column) -> Column:
-    """Share of passages that two texts have in common, of all in either.
+def differing(left: Column, right: Column) -> Column:
+    """Number of digests in only one of two arrays, from tables that hold them all.
 
-    ``left`` and ``right`` are the texts' digests, from which larger tables are
-    made if the difference doesn't fit the given ones.
+    Digests are dealt to tables of a bounded load, so the work grows with their
+    number.  What both arrays hold cancels in its cell.  A table in which peeling gets
+    stuck is built again with twice the cells.
     """
+    signed = F.concat(items(left), items(right, -1))
+    deals = F.floor((F.size(left) + F.size(right)) / SHARE).cast("int") + 1
+    dealt = F.sort_array(F.transform(signed, lambda x: F.struct(F.pmod(x["check"], deals).cast("int").alias("deal"), x.alias("x"))))
 
-    def wider(found: Column, cells: Column) -> Column:
-        again = bound(table(left, cells), lambda a: bound(table(right, cells), lambda b: differing(a, b, cells)))
-        return F.when(found.isNotNull(), found).otherwise(again)
+    def recovered(held: Column) -> Column:
+        cells = lambda times: (F.floor(F.size(held) / 2).cast("int") + 3) * times
+        again = lambda found, times: F.when(found.isNotNull(), found).otherwise(bound(cells(times), lambda c: peeled(table(held, c), c)))
+        return F.aggregate(F.array(*(F.lit(1 << k) for k in range(12))), F.lit(None).cast("int"), again)
 
-    first = differing(left_table, right_table, F.lit(CELLS).cast("long"))
-    # Half as many cells a part as digests in both hold any difference, but for rare
-    # bad luck; much smaller tables are tried before, as they cost little.
-    enough = F.floor((F.size(left) + F.size(right)) / 2) + CELLS
-    smaller = F.filter(F.array(*(F.lit(c).cast("long") for c in LARGER[1:])), lambda c: 4 * c <= enough)
-    sizes = F.concat(smaller, F.transform(F.sequence(F.lit(0), F.lit(9)), lambda k: (enough * F.pow(F.lit(2.0), k)).cast("long")))
-    found = bound(first, lambda f: F.when(f.isNotNull(), f).otherwise(F.aggregate(sizes, F.lit(None).cast("int"), wider)))
+    counts = bound(dealt, lambda s: bound(s["x"], lambda x: bound(s["deal"], lambda deal: runs(x, deal, deals, recovered, F.lit(0)))))
+    return F.aggregate(counts, F.lit(0), lambda a, b: a + b)
+
+
+def likeness(left: Column, right: Column, left_table: Column, right_table: Column) -> Column:
+    """Share of passages that two texts have in common, of all in either.
+
+    The fingerprints are subtracted first, which is enough for versions that differ in
+    some ten passages.  ``left`` and ``right`` are the texts' digests, from which larger
+    tables are made if more differ.
+    """
+    first = peeled(F.zip_with(left_table, right_table, lambda a, b: added(a, b, -1)), F.lit(CELLS))
+    found = bound(first, lambda f: F.when(f.isNotNull(), f).otherwise(differing(left, right)))
 
     def share(apart: Column) -> Column:
         both = F.size(left) + F.size(right)
@@ -154,6 +181,5 @@ def fingerprint(docs: DataFrame, columns: list[str]) -> DataFrame:
 
     Texts that are null or empty have no passages and an empty table.
     """
-    size = F.lit(CELLS).cast("long")
     digested = docs.withColumns({f"{c}_digests": passages(F.col(c)) for c in columns})
-    return digested.withColumns({f"{c}_table": table(F.col(f"{c}_digests"), size) for c in columns})
+    return digested.withColumns({f"{c}_table": table(items(F.col(f"{c}_digests")), F.lit(CELLS)) for c in columns})
