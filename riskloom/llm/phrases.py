@@ -7,9 +7,9 @@ has a trigger hash, which depends on these words alone, so that equal passages
 are cut alike wherever they stand.  Neighbouring chunks overlap by that window;
 a phrase belongs to the chunk in which it begins before the window.
 
-Phrases are counted by length.  Only those whose parts may be frequent enough
-are counted at all: a bit map of fixed size tells that of a part.  A part that
-shares its bit with another costs time, never a wrong count.
+Phrases are first counted by hash: words, then pairs of frequent words, then longer
+ones made of frequent pairs.  Bit maps of fixed size keep which are frequent, and only
+these are counted by their words.  One that shares its bit costs time, never a wrong count.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm import words
-from riskloom.session import cut_lineage
+from riskloom.session import cut_lineage, work_dir
 
 SLICE_BYTES = 4 << 20
 #: One window of words in so many ends a chunk.
@@ -79,49 +80,94 @@ def marked(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
-def bit_map(phrases: DataFrame) -> np.ndarray:
-    """A bit for every phrase, set by its hash; MAP_BITS bits, however many there are."""
+def word_places(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The chunks' bytes, and each word's start, end, row and hashed language."""
+    raw, ends = words.text_bytes(rows.column("chunk"))
+    starts, stops, row = words.word_spans(raw, ends)
+    langs, bounds = words.text_bytes(rows.column("lang"))
+    return raw, starts, stops, row, words.word_hashes(langs, bounds[:-1], bounds[1:])[row]
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            raw, ends = words.text_bytes(batch.column("phrase"))
-            at = words.word_hashes(raw, ends[:-1], ends[1:]) % np.uint64(MAP_BITS)
-            mask = np.uint64(1) << (at & np.uint64(63))
-            yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).astype(np.int64)), pa.array(mask.view(np.int64))], ["slot", "mask"])
 
-    slots = phrases.select("phrase").mapInArrow(work, "slot long, mask long").groupBy("slot").agg(F.bit_or("mask").alias("mask"))
-    found = slots.toArrow()
-    bits = np.zeros(MAP_BITS // 64, np.uint64)
-    bits[found.column("slot").to_numpy()] = found.column("mask").to_numpy().view(np.uint64)
-    return bits
+def in_own_part(rows: pa.RecordBatch, row: np.ndarray) -> np.ndarray:
+    """Whether each word stands before the part that the next chunk repeats."""
+    first = np.searchsorted(row, np.arange(rows.num_rows))
+    return np.arange(len(row)) < (first + rows.column("n_words").to_numpy())[row]
 
 
-def count(chunks: DataFrame, sizes: list[int], least: int, part: int = 0, parts: DataFrame | None = None) -> DataFrame:
-    """Phrases of the given ``sizes`` that occur ``least`` times: lang, phrase, size, n.
+def hashed(raw: np.ndarray, starts: np.ndarray, stops: np.ndarray, row: np.ndarray, lang: np.ndarray, size: int) -> np.ndarray:
+    """For each word the hash of its language and the phrase of ``size`` words that begins there.
 
-    ``parts`` has the frequent phrases of ``part`` words; a phrase is counted only
-    if all phrases of that length in it may be among them.
+    Words without enough others behind them in their row get zero.
+    """
+    whole = np.flatnonzero(np.append(row[size - 1 :], np.full(min(size - 1, len(row)), -1)) == row)
+    out = np.zeros(len(row), np.uint64)
+    out[whole] = words.mixed(lang[whole] ^ words.word_hashes(raw, starts[whole], stops[whole + size - 1]))
+    return out
+
+
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of about SLICE_BYTES, so that more repeated phrases meet in one."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= SLICE_BYTES:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held = []
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
+def map_of_frequent(chunks: DataFrame, sizes: list[int], least: int, part: int = 1, shorter: Broadcast | None = None) -> Broadcast:
+    """A map of MAP_BITS bits with one for every phrase of these ``sizes`` that occurs
+    ``least`` times in a language.
+
+    Phrases are counted by their hashes, which is enough for a map that may have bits
+    too many.  ``shorter`` is the map of phrases of ``part`` words; all of those in a
+    phrase must be in it.
     """
-    shared = None if parts is None else chunks.sparkSession.sparkContext.broadcast(bit_map(parts))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in words.slices(batch, "chunk", SLICE_BYTES):
-                raw, ends = words.text_bytes(rows.column("chunk"))
-                starts, stops, row = words.word_spans(raw, ends)
-                n = len(starts)
-                at = np.arange(n)
-                last = np.searchsorted(row, row, side="right")
-                begins = at - np.searchsorted(row, row) < rows.column("n_words").to_numpy()[row]
-                if shared is not None:
-                    whole = np.flatnonzero(at + part <= last)
-                    known = np.zeros(n + part, bool)
-                    known[whole] = marked(words.word_hashes(raw, starts[whole], stops[whole + part - 1]), shared.value)
+                places = word_places(rows)
+                row = places[3]
+                begins = in_own_part(rows, row)
+                if shorter is not None:
+                    known = np.append(marked(hashed(*places, part), shorter.value), np.zeros(max(sizes), bool))
                 for size in sizes:
-                    fits = begins & (at + size <= last)
-                    for k in range(size - part + 1 if shared is not None else 0):
-                        fits &= known[k : k + n]
-                    own = np.flatnonzero(fits)
+                    found = hashed(*places, size)
+                    fits = begins & (found != 0)
+                    for k in range(size - part + 1 if shorter is not None else 0):
+                        fits &= known[k : k + len(row)]
+                    yield pa.RecordBatch.from_arrays([pa.array(found[fits].view(np.int64)), rows.column("n").take(pa.array(row[fits]))], ["phrase", "n"])
+
+    found = chunks.select("lang", "chunk", "n_words", "n").mapInArrow(work, "phrase long, n long")
+    frequent = found.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    at = F.col("phrase").bitwiseAND(MAP_BITS - 1)
+    slots = frequent.select(F.shiftright(at, 6).alias("slot"), F.expr("shiftleft(1L, cast(phrase & 63 as int))").alias("mask"))
+    # At most MAP_BITS / 64 rows, however many phrases there are.
+    table = slots.groupBy("slot").agg(F.bit_or("mask").alias("mask")).toArrow()
+    bits = np.zeros(MAP_BITS // 64, np.uint64)
+    bits[table.column("slot").to_numpy()] = table.column("mask").to_numpy().view(np.uint64)
+    return chunks.sparkSession.sparkContext.broadcast(bits)
+
+
+def count(chunks: DataFrame, least: int, maps: list[Broadcast]) -> DataFrame:
+    """Phrases that occur ``least`` times: lang, phrase, size, n.
+
+    ``maps`` has the map of frequent phrases for each size from one word on; only
+    phrases in it are counted.
+    """
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(batches):
+            for rows in words.slices(batch, "chunk", SLICE_BYTES):
+                places = word_places(rows)
+                raw, starts, stops, row, _ = places
+                begins = in_own_part(rows, row)
+                for size, held in enumerate(maps, 1):
+                    hashes = hashed(*places, size)
+                    own = np.flatnonzero(begins & (hashes != 0) & marked(hashes, held.value))
                     found = pa.table(
                         {
                             "lang": rows.column("lang").take(pa.array(row[own])),
@@ -154,17 +200,20 @@ def mine_phrases(docs: DataFrame, longest: int = 4, least: int = 30, absorbed: i
     A null language is ``und``; null and empty texts have no words.  Repeated rows
     count as often as they occur.  Words of any length are kept whole.
     """
-    chunks = cut_lineage(parse(docs, longest - 1))
-    single = cut_lineage(count(chunks, [1], least))
-    double = cut_lineage(count(chunks, [2], least, 1, single))
-    phrases = double
+    # Read several times: a compressed table takes a third of a checkpoint's space.
+    parsed, path = parse(docs, longest - 1), work_dir(docs.sparkSession, "phrases")
+    parsed.write.option("compression", "zstd").parquet(path)
+    chunks = docs.sparkSession.read.schema(parsed.schema).parquet(path)
+    maps = [map_of_frequent(chunks, [1], least)]
+    maps.append(map_of_frequent(chunks, [2], least, 1, maps[0]))
     if longest > 2:
-        phrases = cut_lineage(double.union(count(chunks, list(range(3, longest + 1)), least, 2, double)))
+        maps += [map_of_frequent(chunks, list(range(3, longest + 1)), least, 2, maps[1])] * (longest - 2)
+    known = cut_lineage(count(chunks, least, maps))
+    phrases = known.where("size > 1")
 
     parts = F.split("phrase", " ")
     cuts = phrases.select("lang", "phrase", "size", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))
     cuts = cuts.withColumns({"left": joined(parts, 1, F.col("k")), "right": joined(parts, F.col("k") + 1, F.col("size") - F.col("k"))})
-    known = single.union(phrases)
     side = lambda name, n: known.select("lang", F.col("phrase").alias(name), F.col("n").alias(n))
     scored = cuts.join(side("left", "l"), ["lang", "left"]).join(side("right", "r"), ["lang", "right"])
     # Decimals, as the product may need more than 64 bits.
