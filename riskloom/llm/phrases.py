@@ -164,23 +164,25 @@ def count(chunks: DataFrame, least: int, maps: list[Broadcast]) -> DataFrame:
             for rows in words.slices(batch, "chunk", SLICE_BYTES):
                 places = word_places(rows)
                 raw, starts, stops, row, _ = places
+                langs = rows.column("lang").dictionary_encode()
                 begins = in_own_part(rows, row)
                 for size, held in enumerate(maps, 1):
                     hashes = hashed(*places, size)
                     own = np.flatnonzero(begins & (hashes != 0) & marked(hashes, held.value))
                     found = pa.table(
                         {
-                            "lang": rows.column("lang").take(pa.array(row[own])),
+                            "lang": langs.indices.take(pa.array(row[own])),
                             "phrase": words.strings(raw, starts[own], stops[own + size - 1]),
                             "n": rows.column("n").take(pa.array(row[own])),
                         }
                     )
-                    summed = found.group_by(["lang", "phrase"]).aggregate([("n", "sum")])
-                    summed = summed.append_column("size", pa.array(np.full(summed.num_rows, size, np.int32)))
-                    yield from summed.select(["lang", "phrase", "size", "n_sum"]).rename_columns(["lang", "phrase", "size", "n"]).to_batches()
+                    summed = found.group_by(["lang", "phrase"]).aggregate([("n", "sum")]).combine_chunks()
+                    named = pa.table({"lang": langs.dictionary.take(summed.column("lang")), "phrase": summed.column("phrase"), "n": summed.column("n_sum")})
+                    yield from named.to_batches()
 
-    found = chunks.select("lang", "chunk", "n_words", "n").mapInArrow(work, "lang string, phrase string, size int, n long")
-    return found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    found = chunks.select("lang", "chunk", "n_words", "n").mapInArrow(work, "lang string, phrase string, n long")
+    frequent = found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return frequent.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "n")
 
 
 def joined(parts: Column, start: Column | int, length: Column) -> Column:
