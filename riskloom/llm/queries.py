@@ -95,17 +95,12 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = fingerprints.with_next(read(spark, data_dir, "documents").select("doc_id", "text"), blocks)
     edited = pairs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("edited", fingerprints.half_edited(F.col("text"), F.col("next_text")))
-    marked = fingerprints.fingerprint(edited, ["text", "edited", "next_text"])
-    near = lambda other: fingerprints.likeness(*(F.col(c) for c in ("text_digests", f"{other}_digests", "text_table", f"{other}_table")))
-    return marked.select(
-        "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        fingerprints.as_text(F.col("text_table")).alias("fingerprint"),
-        fingerprints.as_text(F.col("edited_table")).alias("edited_fingerprint"),
-        near("edited").alias("near_edited"),
-        near("next_text").alias("near_next"),
-    )
+    sides = ["text", "edited", "next_text"]
+    sums = {"n_chars": F.length("text").cast("long"), "edited_sha256": F.sha2(F.col("edited").cast("binary"), 256)}
+    digested = edited.withColumns({**sums, **{f"{c}_digests": fingerprints.passages(F.col(c)) for c in sides}}).drop(*sides)
+    near = fingerprints.with_likeness(digested, {"near_edited": ("text", "edited"), "near_next": ("text", "next_text")})
+    mark = lambda side: fingerprints.as_text(fingerprints.fixed_table(F.col(f"{side}_digests")))
+    return near.select("doc_id", "n_chars", "edited_sha256", mark("text").alias("fingerprint"), mark("edited").alias("edited_fingerprint"), "near_edited", "near_next")
 
 
 def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
