@@ -170,7 +170,7 @@ def recovered(cells: DataFrame) -> DataFrame:
         others = [entry(slot(F.col("key"), p, F.col("size")), -F.col("n"), F.col("key"), F.col("check")) for p in range(PARTS) if p != part]
         # What has been found is counted in a cell of its own.
         moved = F.when(single, F.array(entry(F.lit(FOUND), F.lit(1), none, none), *others)).otherwise(F.array(entry(at, F.col("n"), F.col("key"), F.col("check"))))
-        cells = summed(cells.select(*keys, F.inline(moved)))
+        cells = summed(cells.select(*keys, F.inline_outer(moved)))
     left = F.count(F.when(at != FOUND, 1))
     return cells.groupBy("row", "pair").agg(F.when(left == 0, F.coalesce(F.sum("n"), F.lit(0))).alias("found"))
 
@@ -190,7 +190,9 @@ def with_likeness(docs: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFra
     in a table that fits all of their digests.  Should a table get stuck, larger ones are
     made of the digests.  Texts without passages are alike.
     """
-    docs = docs.repartition("row")
+    # So many parts that the tables of one fit in memory; they read all columns of one shuffle.
+    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    docs = docs.repartition(parts, "row")
     columns = sorted({c for pair in pairs.values() for c in pair})
     tabled = docs.withColumns({f"{c}_table": fixed_table(F.col(f"{c}_digests")) for c in columns})
 
@@ -199,15 +201,15 @@ def with_likeness(docs: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFra
         digests = F.concat(f"{left}_digests", f"{right}_digests")
         return F.struct(F.lit(number).alias("pair"), less.alias("less"), digests.alias("digests"), F.size(f"{left}_digests").alias("n_left"))
 
-    each = tabled.select("row", F.inline(F.array(*(compared(i, *pair) for i, pair in enumerate(pairs.values())))))
+    each = tabled.select("row", F.inline_outer(F.array(*(compared(i, *pair) for i, pair in enumerate(pairs.values())))))
     fits = F.size(F.filter("less", held)) <= FULL
     entry = lambda at, n, key, check: F.struct(at.cast("int").alias("at"), n.cast("long").alias("n"), key.alias("key"), check.alias("check"))
     kept = F.filter(F.transform("less", lambda cell, at: entry(at, cell["n"], cell["key"], cell["check"])), held)
     placed_later = F.transform("digests", lambda d, nth: entry(F.lit(None), F.when(nth < F.col("n_left"), 1).otherwise(-1), d, checksum(d)))
     size = F.when(fits, F.lit(CELLS)).otherwise(2 * F.size("digests") + 16)
-    entries = each.select("row", "pair", size.alias("size"), F.inline(F.when(fits, kept).otherwise(placed_later)))
+    entries = each.select("row", "pair", size.alias("size"), F.inline_outer(F.when(fits, kept).otherwise(placed_later))).where("n is not null")
     places = F.when(F.col("at").isNotNull(), F.array("at")).otherwise(F.array(*(slot(F.col("key"), p, F.col("size")) for p in range(PARTS))))
-    peeled_tables = recovered(summed(entries.select("row", "pair", "size", F.explode(places).alias("at"), "n", "key", "check")))
+    peeled_tables = recovered(summed(entries.select("row", "pair", "size", F.explode_outer(places).alias("at"), "n", "key", "check")))
     number = lambda i: F.max(F.when(F.col("pair") == i, F.coalesce("found", F.lit(STUCK)))).alias(f"_apart{i}")
     docs = docs.join(peeled_tables.groupBy("row").agg(*map(number, range(len(pairs)))), "row", "left")
 
@@ -255,7 +257,7 @@ def with_next(docs: DataFrame, blocks: int) -> DataFrame:
     spread = tagged.withColumn("_to", F.explode(F.when(F.col("back").isNull(), F.array(own)).otherwise(F.array(own, F.struct(F.lit(1).alias("copy"), F.col("back").alias("block"))))))
     dealt = spread.select("doc_id", "text", F.col("_to.copy").alias("copy"), F.col("_to.block").alias("block"))
     order = Window.partitionBy("block").orderBy("copy", "doc_id", F.xxhash64("text"))
-    row = F.shiftleft(F.col("block").cast("long"), 40) + F.row_number().over(order)
+    row = F.coalesce(F.shiftleft(F.col("block").cast("long"), 40) + F.row_number().over(order), F.lit(0))
     return dealt.withColumns({"next_text": F.lead(F.coalesce("text", F.lit(""))).over(order), "row": row}).where("copy = 0").drop("copy", "block")
 
 

@@ -96,9 +96,10 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = fingerprints.with_next(read(spark, data_dir, "documents").select("doc_id", "text"), blocks)
     edited = pairs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("edited", fingerprints.half_edited(F.col("text"), F.col("next_text")))
     sides = ["text", "edited", "next_text"]
-    sums = {"n_chars": F.length("text").cast("long"), "edited_sha256": F.sha2(F.col("edited").cast("binary"), 256)}
-    digested = edited.withColumns({**sums, **{f"{c}_digests": fingerprints.passages(F.col(c)) for c in sides}}).drop(*sides)
-    near = fingerprints.with_likeness(digested, {"near_edited": ("text", "edited"), "near_next": ("text", "next_text")})
+    sums = edited.select("row", "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
+    # Digests travel without the rest, so that both uses of them share one shuffle.
+    digested = edited.select("row", *(fingerprints.passages(F.col(c)).alias(f"{c}_digests") for c in sides))
+    near = fingerprints.with_likeness(digested, {"near_edited": ("text", "edited"), "near_next": ("text", "next_text")}).join(sums, "row")
     mark = lambda side: fingerprints.as_text(fingerprints.fixed_table(F.col(f"{side}_digests")))
     return near.select("doc_id", "n_chars", "edited_sha256", mark("text").alias("fingerprint"), mark("edited").alias("edited_fingerprint"), "near_edited", "near_next")
 
