@@ -80,12 +80,28 @@ def marked(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
-def word_places(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The chunks' bytes, and each word's start, end, row and hashed language."""
+def word_places(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The chunks' bytes, and each word's start, end and row."""
     raw, ends = words.text_bytes(rows.column("chunk"))
-    starts, stops, row = words.word_spans(raw, ends)
+    return raw, *words.word_spans(raw, ends)
+
+
+def phrase_hashes(rows: pa.RecordBatch, raw: np.ndarray, starts: np.ndarray, stops: np.ndarray, row: np.ndarray, longest: int) -> list[np.ndarray]:
+    """For each size up to ``longest``: every word's hash of its language and the phrase
+    of so many words that begins there.
+
+    Bytes are hashed once; a phrase is made of its words' hashes.  Words without enough
+    others behind them in their row get zero.
+    """
     langs, bounds = words.text_bytes(rows.column("lang"))
-    return raw, starts, stops, row, words.word_hashes(langs, bounds[:-1], bounds[1:])[row]
+    each = words.word_hashes(raw, starts, stops)
+    value, out = words.word_hashes(langs, bounds[:-1], bounds[1:])[row], []
+    for size in range(1, min(longest, len(row)) + 1):
+        value = value[: len(row) - size + 1] * np.uint64(0x9E3779B97F4A7C15) + each[size - 1 :]
+        found = np.zeros(len(row), np.uint64)
+        found[: len(value)] = np.where(row[size - 1 :] == row[: len(value)], words.mixed(value), np.uint64(0))
+        out.append(found)
+    return out + [np.zeros(len(row), np.uint64)] * (longest - len(out))
 
 
 def in_own_part(rows: pa.RecordBatch, row: np.ndarray) -> np.ndarray:
@@ -94,17 +110,6 @@ def in_own_part(rows: pa.RecordBatch, row: np.ndarray) -> np.ndarray:
     return np.arange(len(row)) < (first + rows.column("n_words").to_numpy())[row]
 
 
-def hashed(raw: np.ndarray, starts: np.ndarray, stops: np.ndarray, row: np.ndarray, lang: np.ndarray, size: int) -> np.ndarray:
-    """For each word the hash of its language and the phrase of ``size`` words that begins there.
-
-    Words without enough others behind them in their row get zero.
-    """
-    whole = np.flatnonzero(np.append(row[size - 1 :], np.full(min(size - 1, len(row)), -1)) == row)
-    out = np.zeros(len(row), np.uint64)
-    out[whole] = words.mixed(lang[whole] ^ words.word_hashes(raw, starts[whole], stops[whole + size - 1]))
-    return out
-
-
 def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches of about SLICE_BYTES, so that more repeated phrases meet in one."""
     held: list[pa.RecordBatch] = []
@@ -132,10 +137,11 @@ def map_of_frequent(chunks: DataFrame, sizes: list[int], least: int, part: int =
                 places = word_places(rows)
                 row = places[3]
                 begins = in_own_part(rows, row)
+                hashes = phrase_hashes(rows, *places, max(sizes))
                 if shorter is not None:
-                    known = np.append(marked(hashed(*places, part), shorter.value), np.zeros(max(sizes), bool))
+                    known = np.append(marked(hashes[part - 1], shorter.value), np.zeros(max(sizes), bool))
                 for size in sizes:
-                    found = hashed(*places, size)
+                    found = hashes[size - 1]
                     fits = begins & (found != 0)
                     for k in range(size - part + 1 if shorter is not None else 0):
                         fits &= known[k : k + len(row)]
@@ -163,11 +169,10 @@ def count(chunks: DataFrame, least: int, maps: list[Broadcast]) -> DataFrame:
         for batch in gathered(batches):
             for rows in words.slices(batch, "chunk", SLICE_BYTES):
                 places = word_places(rows)
-                raw, starts, stops, row, _ = places
+                raw, starts, stops, row = places
                 langs = rows.column("lang").dictionary_encode()
                 begins = in_own_part(rows, row)
-                for size, held in enumerate(maps, 1):
-                    hashes = hashed(*places, size)
+                for size, (hashes, held) in enumerate(zip(phrase_hashes(rows, *places, len(maps)), maps), 1):
                     own = np.flatnonzero(begins & (hashes != 0) & marked(hashes, held.value))
                     found = pa.table(
                         {
