@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from riskloom.operators import market as mk
+from riskloom.plans import market as market_jobs
 
 
 def _series(spark, bench_prices, stock_prices):
@@ -55,3 +56,10 @@ def test_price_defects_by_hand(spark):
     got = {r["ticker"]: tuple(r)[1:] for r in mk.price_quality_report(raw, calendar).collect()}
     # rows, repeated_rows, revised_keys, nan_close, zero_volume, off_calendar, missing_days
     assert got == {"AAA": (5, 1, 1, 1, 1, 1, 2), "BBB": (1, 0, 0, 1, 0, 0, 0)}
+
+
+def test_missing_numbers_are_null_and_never_nan(spark, odd):
+    for job in (market_jobs.clean_prices, market_jobs.benchmark_series, market_jobs.risk_free_rate):
+        table = job(spark, odd)
+        numbers = [name for name, kind in table.dtypes if kind == "double"]
+        assert numbers and table.where(" or ".join(f"isnan(`{name}`)" for name in numbers)).count() == 0
