@@ -93,3 +93,32 @@ def test_exact_search_matches_brute_force(spark):
         assert [x[1] for x in g] == [m[0] for m in matches], uid
         for (_, _, cos), (_, wc) in zip(g, matches):
             assert abs(cos - wc) <= 1e-9
+
+
+def test_copies_and_far_groups_are_searched_exactly_in_few_lists(spark):
+    import random
+
+    import numpy as np
+    import pyarrow as pa
+
+    from riskloom.operators import novelty
+
+    # made-up vectors: eight far-apart groups, one vector that many sentences share, and zero vectors
+    rnd = random.Random(3)
+    rows = [(f"g{i:03d}", 2019 + i % 3, [float(i % 8 == j) + rnd.uniform(0, 0.1) for j in range(8)]) for i in range(120)]
+    rows += [(f"c{i:02d}", 2019 + i % 3, rows[0][2]) for i in range(40)] + [(f"z{i}", 2019 + i % 3, [0.0] * 8) for i in range(9)]
+    df = spark.createDataFrame(rows, "sentence_uid string, year smallint, vector array<float>")
+    want = _brute_topk([(r["sentence_uid"], r["year"], list(r["vector"])) for r in df.collect()], 5)
+    got = {}
+    for r in novelty.similar_disclosures(df, k=5, block_rows=15).orderBy("sentence_uid", "rank").collect():
+        got.setdefault(r["sentence_uid"], []).append(r["match_uid"])
+    assert got == {u: [m[0] for m in found] for u, found in want.items() if found}
+
+    # a query goes on to all lists without matches so far, and to none after near ones
+    centres = np.eye(8)
+    batch = pa.RecordBatch.from_pydict({
+        "vector": pa.array([[1.0] + [0.0] * 7] * 2, pa.list_(pa.float32())), "list": pa.array([0, 0], pa.int32()), "bar": [0.9, -2.0],
+        "seen": pa.array([0, 0], pa.int32()), "left": pa.array([99, 99], pa.int32()), "lists": pa.array([[0], [0]], pa.list_(pa.int32())),
+    })
+    (out,) = novelty._choose_factory(centres, 99)([batch])
+    assert [sorted(x) for x in out["lists"].to_pylist()] == [[], [1, 2, 3, 4, 5, 6, 7, 8]]
