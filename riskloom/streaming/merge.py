@@ -58,13 +58,14 @@ def staged_overwrite(spark: SparkSession, build, target: str, staging_root: str,
     """Replace the partitions present in ``build()`` with its rows.
 
     Rows are computed only when no finished stage for ``run_key`` exists.  A
-    batch without rows leaves the table as it is.
+    batch without rows leaves the table as it is.  Rows of a partition are brought
+    together first, or every task would write a file into every partition.
     """
     stage = f"{staging_root}/{run_key}"
     made_here = False
     rows = build()
     if not exists(spark, f"{stage}/_SUCCESS"):
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(stage)
+        rows.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(stage)
         made_here = True
     staged = spark.read.schema(rows.schema).parquet(stage)
     (

@@ -81,3 +81,15 @@ def test_folds_end_before_a_year_without_rows():
 def test_no_close_column_gives_no_risk_free_rate(spark):
     raw = spark.createDataFrame([(dt.date(2020, 1, 2),)], "date date")
     assert market.risk_free_rate(raw).count() == 0
+
+
+def files_by_folder(table):
+    return {folder: n for folder, _, names in os.walk(table) if (n := sum(x.endswith(".parquet") for x in names))}
+
+
+def test_a_price_batch_writes_one_file_into_each_partition(spark, scratch):
+    days = spark.range(400).select(F.expr("date_add(date'2020-06-01', int(id))").alias("date"))
+    rows = bar(spark, "AAA", 1.0).drop("date").crossJoin(days).select(*SCHEMAS["prices"].fieldNames())
+    prices.upsert_batch(spark, rows, f"{scratch}/prices", f"{scratch}/staging", 0)
+    assert list(files_by_folder(f"{scratch}/prices").values()) == [1, 1]
+    assert prices.read_clean_prices(spark, f"{scratch}/prices").count() == 400
