@@ -10,7 +10,7 @@ from riskloom.operators import market, modeling
 from riskloom.plans import disclosures
 from riskloom.sources import sinks
 from riskloom.sources.landed import SCHEMAS, Landed
-from riskloom.streaming import features, prices
+from riskloom.streaming import features, prices, sentences
 
 
 def bar(spark, ticker, close):
@@ -93,3 +93,14 @@ def test_a_price_batch_writes_one_file_into_each_partition(spark, scratch):
     prices.upsert_batch(spark, rows, f"{scratch}/prices", f"{scratch}/staging", 0)
     assert list(files_by_folder(f"{scratch}/prices").values()) == [1, 1]
     assert prices.read_clean_prices(spark, f"{scratch}/prices").count() == 400
+
+
+def test_a_filing_is_stored_as_one_file(spark, scratch):
+    # a made-up filing; its header and its sentences come from different tasks
+    values = {"response_id": 1, "ticker": "AAA", "year": 2020, "item": "1A", "status_code": 200, "document_url": "u",
+              "fetched_at": dt.datetime(2021, 1, 3), "body": "Our sales may fall because of strong competition. " * 60}
+    schema = SCHEMAS["section_responses"]
+    rows = spark.createDataFrame([tuple(values.get(f.name) for f in schema)], schema)
+    sentences.ingest_batch(spark, rows, f"{scratch}/sentences", f"{scratch}/staging", 0)
+    assert list(files_by_folder(f"{scratch}/sentences").values()) == [1]
+    assert sentences.read_sentence_table(spark, f"{scratch}/sentences").count() > 0
