@@ -23,7 +23,7 @@ from riskloom.operators import features as ft
 from riskloom.operators import novelty as nv
 from riskloom.operators import sections, sentiment, vectors
 from riskloom.operators import sentences as sn
-from riskloom.session import cut_lineage
+from riskloom.session import broadcast_if_small, cut_lineage
 from riskloom.streaming import merge
 
 KEY = ["ticker", "year"]
@@ -38,11 +38,21 @@ def scored_sentences(responses: DataFrame, sentiment_outputs: DataFrame, cache:
     return vectors.attach_vectors(scored, cache)
 
 
+def _feature_inputs(scored: DataFrame) -> DataFrame:
+    """What features and fingerprints need of the scored sentences, materialised, so that
+    no chunk splits and scores texts again.  The text itself is hashed; features only
+    count it."""
+    h = F.xxhash64("sentence_uid", "sentence", "sentiment_score", "vector", "word_count")
+    return cut_lineage(scored.select(
+        *KEY, "sentence_uid", "sentence_idx", F.when(F.col("sentence").isNotNull(), "").alias("sentence"), "word_count",
+        "contains_risk", "contains_uncertainty", "sentiment_score", "vector", h.alias("row_hash"),
+    ))
+
+
 def fingerprints(scored: DataFrame) -> DataFrame:
     """Per filing: an order-independent fingerprint of everything its
     features depend on, and its previous filing with that one's fingerprint."""
-    h = F.xxhash64("sentence_uid", "sentence", "sentiment_score", "vector", "word_count")
-    fp = scored.groupBy(*KEY).agg(F.bit_xor(h).alias("_x"), F.count(F.lit(1)).alias("_n"))
+    fp = scored.groupBy(*KEY).agg(F.bit_xor("row_hash").alias("_x"), F.count(F.lit(1)).alias("_n"))
     fp = fp.select(*KEY, F.xxhash64("_x", "_n").alias("fingerprint"))
     prev = nv.previous_filing(fp.select(*KEY))
     p = fp.select("ticker", F.col("year").alias("previous_year"), F.col("fingerprint").alias("previous_fingerprint"))
@@ -60,7 +70,8 @@ def refresh_filing_features(spark: SparkSession, scored: DataFrame, table: str,
     ``stop_after_chunks`` ends the run early after that many committed chunks
     (a planned stop; a crash behaves the same way).
     """
-    current = _with_partitions(fingerprints(scored))
+    scored = _feature_inputs(scored)
+    current = cut_lineage(_with_partitions(fingerprints(scored)))
     stored = _read_stored(spark, table)
     if stored is None:
         dirty = current.select(*KEY, merge.BUCKET_COL)
@@ -100,6 +111,8 @@ def _refresh_chunk(spark, scored, current, todo, chunk, table, staging) -> int:
         context = live.select(*KEY).unionByName(
             live.where(F.col("previous_year").isNotNull()).select("ticker", F.col("previous_year").alias("year"))
         ).distinct()
+        # One row per filing, so the sentences needn't be shuffled to find theirs.
+        context = broadcast_if_small(context)
         sub = scored.join(context, [scored["ticker"] == context["ticker"],
                                     scored["year"].cast("int") == context["year"]], "left_semi")
         feats = ft.filing_text_features(sub, nv.sentence_novelty(sub), fill=True)

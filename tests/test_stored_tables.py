@@ -104,3 +104,17 @@ def test_a_filing_is_stored_as_one_file(spark, scratch):
     sentences.ingest_batch(spark, rows, f"{scratch}/sentences", f"{scratch}/staging", 0)
     assert list(files_by_folder(f"{scratch}/sentences").values()) == [1]
     assert sentences.read_sentence_table(spark, f"{scratch}/sentences").count() > 0
+
+
+def test_a_refresh_reads_its_sentences_once(spark, scratch):
+    rows = [(t, y, f"{t}_{y}_{i}", i, f"Sentence {i}.", False, True, 0.5, [1.0, float(i)]) for t in ("AAA", "BBB") for y in (2020, 2021) for i in range(3)]
+    kind = "ticker string, year smallint, sentence_uid string, sentence_idx int, sentence string, contains_risk boolean, contains_uncertainty boolean, sentiment_score float, vector array<float>"
+    read = spark.sparkContext.accumulator(0)
+
+    def count(_):
+        read.add(1)
+        return 2
+
+    scored = spark.createDataFrame(rows, kind).withColumn("word_count", F.udf(count, "int")("sentence"))
+    assert features.refresh_filing_features(spark, scored, f"{scratch}/features", f"{scratch}/staging", chunk_partitions=1) == 4
+    assert read.value == len(rows)
