@@ -58,19 +58,19 @@ def filing_residual_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
                                     market.factor_returns(spark, data_dir))
 
 
-def model_dataset_full(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_dataset_full(spark: SparkSession, data_dir: str, aligned: DataFrame | None = None) -> DataFrame:
     """The modelling rows plus the target window end date used for purging.
 
     One row per filing, checkpointed: folds, fits and correlations read it
     many times, and its lineage (catalog, text features, price windows) is
-    long.
+    long.  ``aligned`` may pass the already materialised alignment.
     """
     t = Landed(spark, data_dir)
     # Every market feature reads the merged prices.
     clean = cut_lineage(market.clean_prices(spark, data_dir))
     bench = market.benchmark_series(spark, data_dir)
     return cut_lineage(md.model_dataset(
-        embeddings.filing_text_features_raw(spark, data_dir), align_filings(spark, data_dir), t.companies,
+        embeddings.filing_text_features_raw(spark, data_dir), align_filings(spark, data_dir) if aligned is None else aligned, t.companies,
         mk.trailing_volatility(clean), mk.rolling_beta(clean, bench), mk.price_momentum(clean),
         mk.forward_targets(clean), keep_window_end=True,
     ))
@@ -161,7 +161,9 @@ def implementation_shortfall(spark: SparkSession, data_dir: str, capitals: tuple
 
 def target_overlap_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training weights that keep crowded filing seasons from dominating a fit."""
-    dataset = model_dataset_full(spark, data_dir)
-    starts = align_filings(spark, data_dir).select("ticker", F.col("year").cast("smallint").alias("year"), "target_start_date")
+    # The dataset and the windows both read the alignment.
+    aligned = cut_lineage(align_filings(spark, data_dir))
+    dataset = model_dataset_full(spark, data_dir, aligned)
+    starts = aligned.select("ticker", F.col("year").cast("smallint").alias("year"), "target_start_date")
     windows = cut_lineage(dataset.select("ticker", "year", "window_end_date").join(starts, ["ticker", "year"]))
     return md.target_overlap_weights(cut_lineage(md.walk_forward_folds(dataset)), windows)
