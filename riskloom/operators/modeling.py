@@ -338,9 +338,10 @@ def _impute(df: DataFrame, train: DataFrame, cols):
 
 
 def fit_fold_models(dataset: DataFrame, folds: DataFrame, features=TEXT_COLUMNS + MARKET_COLUMNS,
-                    target: str = TARGET, max_iter: int = 20, seed: int = 42, parallelism: int = 4):
-    """Per fold: a boosted-tree model on the fold's training rows and a
-    history-only baseline.  Returns [(fold, imputed_test, model, baseline)].
+                    target: str = TARGET, max_iter: int = 20, seed: int = 42, parallelism: int = 4,
+                    with_baseline: bool = True):
+    """Per fold: a boosted-tree model on the fold's training rows and, unless it isn't
+    wanted, a history-only baseline.  Returns [(fold, imputed_test, model, baseline)].
 
     Folds are few (one per test year) and each fit is itself a distributed
     job; up to ``parallelism`` folds are fitted at once from driver threads,
@@ -367,6 +368,8 @@ def fit_fold_models(dataset: DataFrame, folds: DataFrame, features=TEXT_COLUMNS
         vb = VectorAssembler(inputCols=list(HISTORY_COLUMNS), outputCol="features")
         gbt = GBTRegressor(labelCol=target, featuresCol="features", maxIter=max_iter, maxDepth=3, seed=seed)
         model = gbt.fit(va.transform(tr_i))
+        if not with_baseline:
+            return f, te_i, (va, model), None
         base = GBTRegressor(labelCol=target, featuresCol="features", maxIter=max_iter, maxDepth=3, seed=seed).fit(
             vb.transform(tr_i))
         return f, te_i, (va, model), (vb, base)
@@ -461,7 +464,7 @@ def feature_importance(dataset: DataFrame, folds: DataFrame, features=TEXT_COLUM
     in one transform over a stacked, permuted copy of the test rows."""
     features = list(features)
     out = None
-    for f, te, (va, model), _ in fit_fold_models(dataset, folds, features, target):
+    for f, te, (va, model), _ in fit_fold_models(dataset, folds, features, target, with_baseline=False):
         te = te.where(F.col(target).isNotNull())
         w_id = Window.orderBy("ticker", "year")
         w_perm = Window.orderBy(F.xxhash64("ticker", "year", F.lit(seed)), "ticker", "year")

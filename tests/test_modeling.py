@@ -72,3 +72,17 @@ def test_filing_residuals_remove_what_the_factors_explain(spark):
     assert rows["AAA", 2021, "CAPM"]["market_loading"] is not None
     for key in (("AAA", 2019), ("AAA", 2021), ("BBB", 2020)):
         assert rows[(*key, "CAPM")]["residual_alpha_30d"] is None
+
+
+def test_importance_fits_no_baseline(spark):
+    from riskloom.operators import modeling
+
+    # made-up rows of one fold; the target follows the first feature
+    rows = [(0, f"T{i}", 2020 + i % 2, "test" if i % 2 else "train", float(i % 7), float(i % 3), float(i % 7)) for i in range(40)]
+    d = spark.createDataFrame(rows, "fold int, ticker string, year smallint, role string, vol_30d double, vol_60d double, y double")
+    folds = d.select("fold", "ticker", "year", "role")
+    data = d.drop("fold", "role").cache()
+    (fit,) = modeling.fit_fold_models(data, folds, ["vol_30d", "vol_60d"], "y", max_iter=2, with_baseline=False)
+    assert fit[0] == 0 and fit[3] is None
+    found = {r["feature"]: r["importance"] for r in modeling.feature_importance(data, folds, ["vol_30d", "vol_60d"], "y").collect()}
+    assert found["vol_30d"] > found["vol_60d"]
