@@ -122,3 +122,22 @@ def test_copies_and_far_groups_are_searched_exactly_in_few_lists(spark):
     })
     (out,) = novelty._choose_factory(centres, 99)([batch])
     assert [sorted(x) for x in out["lists"].to_pylist()] == [[], [1, 2, 3, 4, 5, 6, 7, 8]]
+
+
+def test_queries_are_copied_to_few_lists(spark, monkeypatch):
+    import random
+
+    from riskloom.operators import novelty
+
+    # made-up vectors that differ in three directions
+    rnd = random.Random(5)
+    rows = [(f"s{i:04d}", 2018 + i % 3, [rnd.gauss(0, 1) for _ in range(3)]) for i in range(6000)]
+    stored = []
+    store = novelty.store
+    monkeypatch.setattr(novelty, "store", lambda df, name: stored.append(store(df, name)) or stored[-1])
+    found = novelty.similar_disclosures(spark.createDataFrame(rows, "sentence_uid string, year smallint, vector array<float>"), block_rows=600)
+    assert found.count() == 5 * 4000
+    states = [s for s in stored if "lists" in s.columns]
+    # the first year has nothing to search; the others go on to less than two more lists on average
+    assert states[0].count() == 4000
+    assert sum(s.agg(F.sum(F.size("lists"))).first()[0] for s in states) < 2 * 4000
