@@ -2,12 +2,12 @@
 
 Responses land as Parquet files.  For each micro-batch the accepted risk
 section responses are reduced to the winning response per filing (latest
-fetched_at, ties by greatest response_id, as in the batch job).  The stored
-table keeps, per filing, one header row naming its current winner and the
-filing's sentence rows.  A filing whose winner changes is re-split and its
-rows replaced; a late response that loses changes nothing.  Replacement is a
-staged overwrite of the (year, ticker bucket) partitions touched, so a
-filing's sentences are swapped as a whole and a replayed batch is harmless.
+fetched_at, ties by greatest response_id, as in the batch job).  Filings whose
+winner is later than the stored one are split, and their rows are added to the
+table; a late response that loses changes nothing.  All rows of a response are
+written by one task into one file, so they appear together, and readers take
+each filing's latest response.  A batch therefore costs what its own responses
+cost, and a replayed batch adds only what the first try didn't store.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from riskloom.operators import sections
 from riskloom.operators import sentences as sn
+from riskloom.session import broadcast_if_small
 from riskloom.sources.landed import SCHEMAS
 from riskloom.streaming import merge
 
@@ -44,56 +45,36 @@ def _with_partitions(df: DataFrame) -> DataFrame:
     )
 
 
-def _rows_of(winners: DataFrame) -> DataFrame:
-    """Header row plus sentence rows of each winning response."""
-    header = winners.select(
-        "ticker", "year", "response_id", "fetched_at",
-        *[F.lit(None).cast(STORED_SCHEMA[c].dataType).alias(c) for c in SENTENCE_COLUMNS],
-    )
-    texts = winners.select("ticker", "year", F.lit(None).cast("string").alias("cik"), "body",
-                           "response_id", "fetched_at")
-    sents = sn.split_sentences(texts.drop("response_id", "fetched_at")).select("ticker", "year", *SENTENCE_COLUMNS)
-    meta = winners.select("ticker", "year", "response_id", "fetched_at")
-    body = sents.withColumn("year", F.col("year").cast("int")).join(meta, KEY)
-    return _with_partitions(header.unionByName(body))
-
-
-def ingest_batch(spark: SparkSession, responses: DataFrame, table: str, staging: str, batch_id: int,
-                 item: str = sections.RISK_ITEM) -> None:
-    """Apply one micro-batch of landed responses to the stored table."""
-    incoming = _with_partitions(sections.current_section_text(responses, item)).persist()
+def _versions(stored: DataFrame) -> DataFrame:
+    """Each stored response of each filing, from its first row (its only one without sentences)."""
+    first = (F.coalesce("paragraph_idx", F.lit(0)) == 0) & (F.coalesce("sentence_idx", F.lit(0)) == 0)
+    return stored.where(first).select(*KEY, F.struct("fetched_at", "response_id").alias("_version"))
+
+
+def ingest_batch(spark: SparkSession, responses: DataFrame, table: str, staging: str | None = None,
+                 batch_id: int | None = None, item: str = sections.RISK_ITEM) -> None:
+    """Apply one micro-batch of landed responses to the stored table.
+
+    What is stored tells what a batch still has to add, so ``staging`` and ``batch_id``
+    aren't needed; callers may still pass them.
+    """
+    changed = _with_partitions(sections.current_section_text(responses, item))
+    if merge.exists(spark, table):
+        stored = spark.read.schema(STORED_SCHEMA).parquet(table)
+        current = _versions(stored).groupBy(*KEY).agg(F.max("_version").alias("_cur"))
+        changed = changed.join(current, KEY, "left").where(
+            F.col("_cur").isNull() | (F.struct("fetched_at", "response_id") > F.col("_cur"))
+        ).drop("_cur")
+    changed = changed.persist()
     try:
-        touched = incoming.select(*PARTITIONS).distinct()
-        stored = merge.read_partitions(spark, table, STORED_SCHEMA, touched, PARTITIONS)
-        if stored is None:
-            changed = incoming
-        else:
-            current = stored.where(F.col("sentence_idx").isNull()).select(
-                *KEY, F.struct("fetched_at", "response_id").alias("_cur")
-            )
-            changed = incoming.join(current, KEY, "left").where(
-                F.col("_cur").isNull() | (F.struct("fetched_at", "response_id") > F.col("_cur"))
-            ).drop("_cur")
-        changed = changed.persist()
-        try:
-            if changed.isEmpty():
-                return
-            parts = changed.select(*PARTITIONS).distinct()
-
-            def build():
-                fresh = _rows_of(changed)
-                if stored is None:
-                    return fresh
-                keep = stored.join(F.broadcast(parts), list(PARTITIONS), "left_semi").join(
-                    changed.select(*KEY), KEY, "left_anti"
-                )
-                return keep.unionByName(fresh)
-
-            merge.staged_overwrite(spark, build, table, staging, f"batch={batch_id}", PARTITIONS)
-        finally:
-            changed.unpersist()
+        if changed.isEmpty():
+            return
+        # Whole filings are dealt to tasks, and nothing moves their sentences afterwards.
+        dealt = changed.repartitionByRange(*PARTITIONS, "ticker")
+        rows = sn.split_sentences(dealt, carry=("response_id", "fetched_at", merge.BUCKET_COL), keep_empty=True)
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in STORED_SCHEMA]).write.mode("append").partitionBy(*PARTITIONS).parquet(table)
     finally:
-        incoming.unpersist()
+        changed.unpersist()
 
 
 def start_sentence_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -102,10 +83,9 @@ def start_sentence_ingest(spark: SparkSession, landing: str, table: str, checkpo
     reader = spark.readStream.schema(SCHEMAS["section_responses"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    staging = f"{checkpoint}/staging"
     writer = (
         reader.parquet(landing).writeStream
-        .foreachBatch(lambda df, bid: ingest_batch(spark, df, table, staging, bid))
+        .foreachBatch(lambda df, bid: ingest_batch(spark, df, table))
         .option("checkpointLocation", f"{checkpoint}/progress")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -119,4 +99,8 @@ def read_sentence_table(spark: SparkSession, table: str) -> DataFrame:
     if not merge.exists(spark, table):
         return spark.createDataFrame([], STORED_SCHEMA).select(*cols)
     stored = spark.read.schema(STORED_SCHEMA).parquet(table)
-    return stored.where(F.col("sentence_idx").isNotNull()).select(*cols)
+    versions = _versions(stored).distinct()
+    latest = versions.groupBy(*KEY).agg(F.max("_version").alias("_latest"))
+    replaced = versions.join(latest, KEY).where(F.col("_version") < F.col("_latest")).select(*KEY, "_version.*")
+    current = stored.join(broadcast_if_small(replaced), [*KEY, "fetched_at", "response_id"], "left_anti")
+    return current.where(F.col("sentence_idx").isNotNull()).select(*cols)

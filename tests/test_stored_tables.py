@@ -106,6 +106,24 @@ def test_a_filing_is_stored_as_one_file(spark, scratch):
     assert sentences.read_sentence_table(spark, f"{scratch}/sentences").count() > 0
 
 
+def test_a_batch_writes_only_its_own_filings(spark, scratch):
+    # made-up responses: AAA is extracted again later and has no sentences then, an older one of BBB comes late
+    schema, text = SCHEMAS["section_responses"], "Our sales may fall because of strong competition. " * 3
+    def ingest(number, ticker, day, body):
+        values = {"response_id": number, "ticker": ticker, "year": 2020, "item": "1A", "status_code": 200, "document_url": "u", "fetched_at": dt.datetime(2021, 1, day), "body": body}
+        sentences.ingest_batch(spark, spark.createDataFrame([tuple(values.get(f.name) for f in schema)], schema), f"{scratch}/table")
+        files = {os.path.join(folder, x) for folder, _, names in os.walk(f"{scratch}/table") for x in names if x.endswith(".parquet")}
+        return files, sorted(r["sentence_uid"] for r in sentences.read_sentence_table(spark, f"{scratch}/table").collect())
+
+    first, _ = ingest(1, "AAA", 3, text)
+    second, both = ingest(2, "BBB", 3, text)
+    assert first < second and both == [f"{t}_2020_0_{i}" for t in ("AAA", "BBB") for i in range(3)]
+    assert ingest(3, "BBB", 2, text * 2) == (second, both)
+    third, left = ingest(4, "AAA", 4, "Not applicable.")
+    assert second < third and left == both[3:]
+    assert ingest(1, "AAA", 3, text) == (third, left)
+
+
 def test_a_refresh_reads_its_sentences_once(spark, scratch):
     rows = [(t, y, f"{t}_{y}_{i}", i, f"Sentence {i}.", False, True, 0.5, [1.0, float(i)]) for t in ("AAA", "BBB") for y in (2020, 2021) for i in range(3)]
     kind = "ticker string, year smallint, sentence_uid string, sentence_idx int, sentence string, contains_risk boolean, contains_uncertainty boolean, sentiment_score float, vector array<float>"
