@@ -69,8 +69,10 @@ def model_dataset_full(spark: SparkSession, data_dir: str, aligned: DataFrame |
     # Every market feature reads the merged prices.
     clean = cut_lineage(market.clean_prices(spark, data_dir))
     bench = market.benchmark_series(spark, data_dir)
+    if aligned is None:
+        aligned = cut_lineage(align_filings(spark, data_dir))
     return cut_lineage(md.model_dataset(
-        embeddings.filing_text_features_raw(spark, data_dir), align_filings(spark, data_dir) if aligned is None else aligned, t.companies,
+        embeddings.filing_text_features_raw(spark, data_dir), aligned, t.companies,
         mk.trailing_volatility(clean), mk.rolling_beta(clean, bench), mk.price_momentum(clean),
         mk.forward_targets(clean), keep_window_end=True,
     ))

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from riskloom.operators import features, modeling, topics
+from riskloom.operators import features, market, modeling, topics
 
 
 def test_folds_drop_training_rows_that_reach_into_the_test_year(spark):
@@ -53,6 +53,18 @@ def test_model_rows_take_prices_of_their_own_days(spark):
     assert (b.sector, b.anchor_date, b.vol_30d, b.forward_return_30d) == (None, None, None, None)
 
 
+def test_window_features_are_shuffled_by_ticker_alone(spark):
+    first = dt.date(2020, 1, 1)
+    days = [first + dt.timedelta(days=k) for k in range(40)]
+    clean = spark.createDataFrame([(t, d, 1.0 + (d.day % 3)) for t in ("AAA", "BBB", "CCC", None) for d in days], "ticker string, Date date, Adj_Close double")
+    asked = [("AAA", days[35]), ("AAA", days[35]), ("AAA", days[38]), ("AAA", None), ("BBB", dt.date(2019, 1, 1)), (None, days[35]), ("NONE", days[35])]
+    filings = spark.createDataFrame(asked, "ticker string, anchor_date date")
+    got = modeling.on_filing_days(market.trailing_volatility(clean), filings, "anchor_date")
+    # One shuffle of the prices for their windows and one of the filings.
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert sorted((r.ticker, r.Date) for r in got.collect()) == [("AAA", days[35]), ("AAA", days[38])]
+
+
 PREVIOUS = "ticker string, year smallint, previous_year smallint"
 
 
