feature_drift: shuffle each cached vector once to look it up

Symptom: Every job that looks up sentence vectors shuffled the whole vector cache twice, with each vector in it two times on the first way.
Evidence: The cache was grouped by text hash and model, though only one model was asked for, and then spread again by text hash. On 0.01 GB, feature_drift wrote 41 MB to shuffles and read 46 MB.
Fix: With one model asked for, the cache is grouped by text hash alone, which is how the lookup needs it. The newest row is found by one maximum, without a copy of the vector as sort key.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1526 -> 1348 s, shuffle 4.80 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 336 -> 275 MB; at 6 GB of input CPU 7788 -> 6385 s, shuffle 28.92 -> 19.20 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 6.33 GB, longest task 131 -> 154 s, peak JVM execution memory of a task 369 -> 404 MB; with hot keys, at 1 GB of input CPU 2243 -> 1589 s, shuffle 4.80 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 40 -> 34 s, peak JVM execution memory of a task 336 -> 275 MB.

@@ -26,13 +26,14 @@ def compact_vector_cache(cache: DataFrame, model: str | None = None) -> DataFram
     greatest vector compared element-wise.  Columns: text_sha256, model,
     vector, dims, created_at."""
     c = cache.where(usable_vector(F.col("vector")))
+    keys = ["text_sha256", "model"]
     if model is not None:
-        c = c.where(F.col("model") == model)
-    g = c.groupBy("text_sha256", "model").agg(
-        F.max_by(F.struct("vector", "created_at"), F.struct("created_at", "vector")).alias("w")
-    )
+        # Spread by text hash alone, the result needs no further shuffle to be looked up by it.
+        c, keys = c.where(F.col("model") == model), ["text_sha256"]
+    # The greatest row is itself the value, so no vector is shuffled a second time as a sort key.
+    g = c.groupBy(*keys).agg(F.max(F.struct("created_at", "vector")).alias("w"))
     return g.select(
-        "text_sha256", "model", F.col("w.vector").alias("vector"),
+        "text_sha256", F.lit(model).alias("model") if model is not None else "model", F.col("w.vector").alias("vector"),
         F.size("w.vector").cast("int").alias("dims"), F.col("w.created_at").alias("created_at"),
     )
 

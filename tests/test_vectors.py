@@ -1,7 +1,7 @@
 import datetime as dt
 
 from riskloom.functions import text as tx
-from riskloom.operators.vectors import dimension_report, vector_cache_misses
+from riskloom.operators.vectors import attach_vectors, compact_vector_cache, dimension_report, vector_cache_misses
 
 
 def test_dimension_report_by_hand(spark):
@@ -37,3 +37,22 @@ def test_misses_count_every_use_of_a_text(spark):
     cache = spark.createDataFrame(cached, "text string, model string, vector array<float>").withColumn("text_sha256", tx.sha256_hex("text"))
     got = vector_cache_misses(sentences, cache, "m2").drop("text_sha256").collect()
     assert sorted(map(tuple, got)) == [("Broken.", 3, "CCC", 2018), ("Other.", 1, "BBB", 2021)]
+
+
+def test_a_cached_vector_is_shuffled_once(spark):
+    # made-up cache rows: a later one wins, then the greater vector; other models and unusable vectors don't count
+    t = dt.datetime(2024, 1, 1)
+    later = t + dt.timedelta(days=1)
+    rows = [
+        ("One.", "m2", [9.0], t), ("One.", "m2", [1.0], later), ("One.", "m2", [2.0], later), ("One.", "m1", [7.0], later),
+        ("Two.", "m2", [3.0], None), ("Two.", "m2", [float("nan")], later), ("Three.", "m1", [4.0], t),
+    ]
+    cache = spark.createDataFrame(rows, "text string, model string, vector array<float>, created_at timestamp").withColumn("text_sha256", tx.sha256_hex("text"))
+    sentences = spark.createDataFrame([("One.",), ("One.",), ("Two.",), ("Three.",), (None,)], "sentence string")
+    got = attach_vectors(sentences, cache, "m2")
+    # The cache and the sentences are each spread by text hash, and nothing else is.
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert sorted((r.sentence or "", r.vector) for r in got.collect()) == [("", None), ("One.", [2.0]), ("One.", [2.0]), ("Three.", None), ("Two.", [3.0])]
+    best = {(r.text_sha256, r.model): r.vector for r in compact_vector_cache(cache).collect()}
+    assert sorted(best.values()) == [[2.0], [3.0], [4.0], [7.0]]
+    assert {r.model for r in compact_vector_cache(cache, "m2").collect()} == {"m2"}
