incremental_feature_refresh: look sentences up by hash without shuffling their texts

Symptom: Each refresh shuffled every sentence's whole text to fetch its tone and again to fetch its vector.
Evidence: Filing features only ask whether there is any text; both lookups go by its hash. On under 0.01 GB, the job wrote 53 MB to shuffles and read 53 MB.
Fix: Sentences are hashed once, before the lookups, and keep the first character of their text. Filing features built in one go do the same. Stored fingerprints now use the hash, so the first refresh of an existing table computes all its filings again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2410 -> 2292 s, shuffle 5.37 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 222 -> 222 MB; at 6 GB of input CPU 8597 -> 5920 s, shuffle 32.14 -> 25.19 GB, spill 0.00 -> 0.00 GB, read 7.37 -> 7.37 GB, longest task 60 -> 49 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 2468 -> 1418 s, shuffle 5.37 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 222 -> 222 MB.

@@ -6,7 +6,7 @@ whole-stage code generation and never leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Java's (?U)\s covers Unicode white space incl. no-break spaces; U+001C-U+001F
@@ -120,6 +120,20 @@ def sha256_hex(s: Column) -> Column:
     return F.sha2(s, 256)
 
 
+def text_hash(sentences: DataFrame) -> Column:
+    """The hash of each sentence's text: its ``text_sha256`` if the table has one."""
+    return F.col("text_sha256") if "text_sha256" in sentences.columns else sha256_hex(F.col("sentence"))
+
+
+def hashed_text(sentences: DataFrame) -> DataFrame:
+    """The sentence table with ``text_sha256``, and of each text only the first character.
+
+    Scores and vectors are looked up by hash, and filing features only ask whether
+    there is any text, so the rest of it needn't be shuffled for them.
+    """
+    return sentences.withColumn("text_sha256", text_hash(sentences)).withColumn("sentence", F.left("sentence", F.lit(1)))
+
+
 def norm_ticker(c: Column) -> Column:
     """Tickers are compared trimmed and upper-cased."""
     return F.upper(F.trim(c))

@@ -57,7 +57,7 @@ def score_sentences(sentences: DataFrame, outputs: DataFrame,
     sentence give 0.0, 'neutral' and a NULL model.
     """
     best = best_outputs(outputs, preference)
-    s = sentences.withColumn("_h", tx.sha256_hex(F.col("sentence")))
+    s = sentences.withColumn("_h", tx.text_hash(sentences))
     j = s.join(best.withColumnRenamed("text_sha256", "_h"), "_h", "left")
     score, label = tone_columns(F.col("labels"), F.col("logits"))
     ok = F.col("logits").isNotNull() & (F.size("logits") > 0) & (F.length("sentence") > 0)

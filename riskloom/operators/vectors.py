@@ -66,7 +66,7 @@ def attach_vectors(sentences: DataFrame, cache: DataFrame, model: str = ENCODER_
     best = compact_vector_cache(cache, model).select(
         F.col("text_sha256").alias("_h"), F.col("vector")
     )
-    s = sentences.withColumn("_h", tx.sha256_hex(F.col("sentence")))
+    s = sentences.withColumn("_h", tx.text_hash(sentences)).drop("text_sha256")
     j = s.join(best, "_h", "left")
     return j.withColumn("cached", F.col("vector").isNotNull()).withColumn(
         "dims", F.size("vector").cast("int")

@@ -19,6 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions import text as tx
 from riskloom.operators import features as ft
 from riskloom.operators import novelty as nv
 from riskloom.operators import sections, sentiment, vectors
@@ -32,8 +33,9 @@ STATE = ("fingerprint", "previous_year", "previous_fingerprint")
 
 
 def scored_sentences(responses: DataFrame, sentiment_outputs: DataFrame, cache: DataFrame) -> DataFrame:
-    """Current risk sentences with tone score and cached vector."""
-    sents = sn.split_sentences(sections.current_section_text(responses))
+    """Current risk sentences with tone score and cached vector, and with their text's
+    hash and first character in place of the text."""
+    sents = tx.hashed_text(sn.split_sentences(sections.current_section_text(responses)))
     scored = sentiment.with_sentiment(sents, sentiment_outputs)
     return vectors.attach_vectors(scored, cache)
 
@@ -42,7 +44,7 @@ def _feature_inputs(scored: DataFrame) -> DataFrame:
     """What features and fingerprints need of the scored sentences, materialised, so that
     no chunk splits and scores texts again.  The text itself is hashed; features only
     count it."""
-    h = F.xxhash64("sentence_uid", "sentence", "sentiment_score", "vector", "word_count")
+    h = F.xxhash64("sentence_uid", tx.text_hash(scored), "sentiment_score", "vector", "word_count")
     return cut_lineage(scored.select(
         *KEY, "sentence_uid", "sentence_idx", F.when(F.col("sentence").isNotNull(), "").alias("sentence"), "word_count",
         "contains_risk", "contains_uncertainty", "sentiment_score", "vector", h.alias("row_hash"),

@@ -1,6 +1,7 @@
 import datetime as dt
 
 from riskloom.functions import text as tx
+from riskloom.operators.sentiment import with_sentiment
 from riskloom.operators.vectors import attach_vectors, compact_vector_cache, dimension_report, vector_cache_misses
 
 
@@ -56,3 +57,17 @@ def test_a_cached_vector_is_shuffled_once(spark):
     best = {(r.text_sha256, r.model): r.vector for r in compact_vector_cache(cache).collect()}
     assert sorted(best.values()) == [[2.0], [3.0], [4.0], [7.0]]
     assert {r.model for r in compact_vector_cache(cache, "m2").collect()} == {"m2"}
+
+
+def test_sentences_are_scored_by_the_hash_of_their_text(spark):
+    # made-up sentences and cached outputs
+    texts = ["Sales may fall.", "Sales may rise.", "", None]
+    sentences = spark.createDataFrame([(str(i), x) for i, x in enumerate(texts)], "sentence_uid string, sentence string")
+    known = spark.createDataFrame([(x,) for x in texts[:3]], "text string").withColumn("text_sha256", tx.sha256_hex("text"))
+    tones = known.selectExpr("text_sha256", "'tone-fin-2' as model", "array('positive', 'negative', 'neutral') as labels", "array(float(length(text)), 14f, 0f) as logits")
+    cache = known.selectExpr("text_sha256", "'enc-mini-v2' as model", "array(float(ascii(substr(text, 11)))) as vector", "timestamp'2024-01-01' as created_at")
+    score = lambda s: attach_vectors(with_sentiment(s, tones), cache)
+    short = score(tx.hashed_text(sentences))
+    assert sorted((r.sentence_uid, r.sentence) for r in short.collect()) == [("0", "S"), ("1", "S"), ("2", ""), ("3", None)]
+    columns = ["sentence_uid", "sentiment_score", "vector", "text_sha256"]
+    assert short.select(columns).orderBy("sentence_uid").collect() == score(sentences).select(columns).orderBy("sentence_uid").collect()
